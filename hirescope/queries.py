@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import loads, postings, reports
+from hirescope.plans import industries, loads, postings, reports
 from hirescope.sources.raw import read_raw, read_raw_tables
 
 
@@ -155,3 +155,57 @@ def top_companies_by_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_company_posting_counts(spark: SparkSession, folder: str) -> DataFrame:
     return postings.approx_company_posting_counts(read_raw(spark, folder, "job_postings"))
+
+
+# ---- industry analyses
+
+
+def salary_stats_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return industries.salary_stats_by_industry(t["job_postings"], t["job_industries"])
+
+
+def salary_coverage_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return industries.salary_coverage_by_industry(t["job_postings"], t["job_industries"])
+
+
+def salary_percent_rank_in_industry(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, ["pay_period", "max_salary"])
+    return industries.salary_percent_rank_in_industry(current, load_job_industries(spark, folder))
+
+
+def approx_distinct_titles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return industries.approx_distinct_titles_by_industry(t["job_postings"], t["job_industries"])
+
+
+def approx_salary_quantiles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, ["max_salary"])
+    return industries.approx_salary_quantiles_by_industry(current, load_job_industries(spark, folder))
+
+
+def sample_postings_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return industries.sample_postings_by_industry(t["job_postings"], t["job_industries"])
+
+
+def postings_rollup_industry_work_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    current = _current(spark, folder, ["work_type"])
+    return industries.postings_rollup_industry_work_type(t["job_postings"], current, t["job_industries"])
+
+
+def benefits_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return industries.benefits_by_industry(t["benefits"], t["job_industries"])
+
+
+def description_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, ["description"])
+    return industries.description_top_terms(current, load_job_industries(spark, folder))
+
+
+def top_skills_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return industries.top_skills_by_industry(t["job_skills"], t["job_industries"])
