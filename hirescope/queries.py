@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import industries, loads, postings, reports
+from hirescope.plans import companies, industries, loads, postings, reports, skills
 from hirescope.sources.raw import read_raw, read_raw_tables
 
 
@@ -209,3 +209,57 @@ def description_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 def top_skills_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
     return industries.top_skills_by_industry(t["job_skills"], t["job_industries"])
+
+
+# ---- company analyses
+
+
+def latest_employee_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.latest_employee_counts(_loaded(spark, folder)["employee_counts"])
+
+
+def company_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.company_growth(_loaded(spark, folder)["employee_counts"])
+
+
+def company_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return companies.company_profile(
+        t["companies"], t["company_industries"], t["company_specialities"], t["employee_counts"],
+        t["job_postings"],
+    )
+
+
+def company_industry_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    current = _current(spark, folder, ["company_name"])
+    return companies.company_industry_mix(current, t["companies"], t["company_industries"])
+
+
+def company_name_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.company_name_match_rate(
+        load_job_postings(spark, folder), read_raw(spark, folder, "companies")
+    )
+
+
+def speciality_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.speciality_frequency(load_company_specialities(spark, folder))
+
+
+# ---- skills and benefits
+
+
+def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_cooccurrence(_loaded(spark, folder)["job_skills"])
+
+
+def skills_per_posting(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skills_per_posting(
+        read_raw(spark, folder, "job_postings"), _loaded(spark, folder)["job_skills"]
+    )
+
+
+def benefits_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.benefits_coverage(
+        _loaded(spark, folder)["benefits"], read_raw(spark, folder, "job_postings")
+    )
