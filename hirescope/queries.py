@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import companies, industries, loads, postings, reports, skills
+from hirescope.plans import audits, companies, industries, loads, postings, reports, skills
 from hirescope.sources.raw import read_raw, read_raw_tables
 
 
@@ -263,3 +263,47 @@ def benefits_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return skills.benefits_coverage(
         _loaded(spark, folder)["benefits"], read_raw(spark, folder, "job_postings")
     )
+
+
+# ---- audits
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_columns(_loaded(spark, folder))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_primary_key(_loaded(spark, folder))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_foreign_key(_loaded(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.column_profile(read_raw_tables(spark, folder))
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_rows(read_raw_tables(spark, folder))
+
+
+def posting_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.posting_time_anomalies(read_raw(spark, folder, "job_postings"))
+
+
+def zip_code_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.zip_code_validation(read_raw(spark, folder, "companies"))
+
+
+def url_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.url_validation(read_raw(spark, folder, "job_postings"))
+
+
+def epoch_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.epoch_unit_audit(read_raw(spark, folder, "job_postings"))
+
+
+def load_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw_tables(spark, folder)
+    return audits.load_row_reconciliation(raw, loads.load_all(raw))
