@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import audits, companies, industries, loads, postings, reports, skills
+from hirescope.plans import audits, companies, industries, loads, pipeline, postings, reports, skills, tables
+from hirescope.schemas import JOB_POSTINGS
 from hirescope.sources.raw import read_raw, read_raw_tables
 
 
@@ -307,3 +308,35 @@ def epoch_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
 def load_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw_tables(spark, folder)
     return audits.load_row_reconciliation(raw, loads.load_all(raw))
+
+
+# ---- stored tables and end-to-end jobs
+
+DATABASE = "hirescope"
+
+
+def refresh_all(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Full refresh of the curated tables of ``database`` from the raw relations in
+    ``folder``; the returned counts are read from the published tables."""
+    return pipeline.refresh_all(spark, read_raw_tables(spark, folder), database)
+
+
+def refresh_reports(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """The dashboard run: refresh the curated tables, then store the five reports."""
+    refresh_all(spark, folder, database)
+    return pipeline.refresh_reports(spark, database)
+
+
+def refresh_with_quarantine(
+    spark: SparkSession, folder: str, database: str = DATABASE + "_quarantined"
+) -> DataFrame:
+    """Full refresh that also stores every rejected raw row with its reason."""
+    return pipeline.refresh_with_quarantine(spark, read_raw_tables(spark, folder), database)
+
+
+def insert_columns(spark: SparkSession, folder: str, database: str = DATABASE + "_appends") -> DataFrame:
+    """Reset the stored postings table, then append the loaded postings naming every column
+    except the two flags, which are therefore NULL."""
+    tables.replace_tables(spark, database, ["job_postings"])
+    cols = [c for c in JOB_POSTINGS.names if c not in ("remote_allowed", "sponsored")]
+    return tables.insert_columns(spark, load_job_postings(spark, folder), database, "job_postings", cols)
