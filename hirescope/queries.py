@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.plans import audits, companies, industries, loads, pipeline, postings, reports, skills, tables
+from hirescope.plans import (
+    audits,
+    companies,
+    graphs,
+    industries,
+    loads,
+    pipeline,
+    postings,
+    reports,
+    similarity,
+    skills,
+    tables,
+)
 from hirescope.schemas import JOB_POSTINGS
 from hirescope.sources.raw import read_raw, read_raw_tables
 
@@ -340,3 +352,18 @@ def insert_columns(spark: SparkSession, folder: str, database: str = DATABASE +
     tables.replace_tables(spark, database, ["job_postings"])
     cols = [c for c in JOB_POSTINGS.names if c not in ("remote_allowed", "sponsored")]
     return tables.insert_columns(spark, load_job_postings(spark, folder), database, "job_postings", cols)
+
+
+# ---- similarity and graphs
+
+
+def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.near_duplicate_descriptions(_current(spark, folder, ["description"]))
+
+
+def skill_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.skill_pagerank(_loaded(spark, folder)["job_skills"])
+
+
+def company_speciality_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.company_speciality_components(load_company_specialities(spark, folder))
