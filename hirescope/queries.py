@@ -15,6 +15,7 @@ from hirescope.plans import (
     graphs,
     industries,
     loads,
+    ml,
     pipeline,
     postings,
     reports,
@@ -367,3 +368,22 @@ def skill_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_speciality_components(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.company_speciality_components(load_company_specialities(spark, folder))
+
+
+# ---- learning jobs
+
+
+def salary_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    cols = ["title", "company_name", "formatted_experience_level", "work_type", "location",
+            "max_salary", "med_salary", "pay_period", "currency"]
+    t = _loaded(spark, folder)
+    return ml.salary_prediction(_current(spark, folder, cols), t["job_industries"], t["companies"])
+
+
+def experience_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    cols = ["title", "description", "formatted_experience_level"]
+    return ml.experience_level_classifier(_current(spark, folder, cols))
+
+
+def title_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.title_clustering(load_job_postings(spark, folder))
