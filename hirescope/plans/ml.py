@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,12 +69,21 @@ def pay_features(current: DataFrame, job_industries: DataFrame, companies: DataF
 
 
 def train_pay_model(features: DataFrame):
-    """Linear model of log yearly pay on hashed tokens, trained on postings that state pay."""
+    """Linear model of log yearly pay on hashed binary tokens, trained on postings that state
+    pay. The Huber loss keeps the rare amounts entered a thousand times too high from pulling
+    the fit; features are not standardised, so rare words are not magnified."""
     train = features.where(F.col("annual_pay") > 0).withColumn("label", F.log1p("annual_pay"))
     pipe = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0, maxIter=100),
+            LinearRegression(
+                featuresCol="features",
+                labelCol="label",
+                loss="huber",
+                regParam=0.1,
+                standardization=False,
+                maxIter=100,
+            ),
         ]
     )
     return pipe.fit(train)
@@ -98,15 +107,19 @@ def level_features(current: DataFrame) -> DataFrame:
 
 
 def train_level_model(features: DataFrame):
-    """Multinomial logistic regression of the experience level on TF-IDF of hashed words.
-    Returns the fitted feature-and-model pipeline and the level names by label index."""
+    """Multinomial logistic regression of the experience level on hashed binary words.
+
+    Regularised enough that, where the words carry no level signal, predictions fall back to
+    the most frequent level instead of fitting noise. Returns the fitted feature-and-model
+    pipeline and the level names by label index."""
     train = features.where(F.col("formatted_experience_level").isNotNull())
     indexer = StringIndexer(inputCol="formatted_experience_level", outputCol="label").fit(train)
     pipe = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=LEVEL_FEATURES, binary=True),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=LEVEL_FEATURES, binary=True),
+            LogisticRegression(
+                featuresCol="features", labelCol="label", regParam=0.1, standardization=False, maxIter=50
+            ),
         ]
     )
     return pipe.fit(indexer.transform(train)), list(indexer.labels)
