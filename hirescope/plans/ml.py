@@ -22,7 +22,9 @@ from hirescope.operators.similarity import similar_pairs
 from hirescope.plans.postings import annual_factor
 from hirescope.plans.reports import company_by_name
 
-FEATURES = 1 << 18
+# Width of the hashed feature vectors. 2^16 buckets keep held-out pay error unchanged against
+# 2^18 while each L-BFGS step moves a quarter of the gradient.
+FEATURES = 1 << 16
 LEVEL_FEATURES = 1 << 16
 
 # Words that mark seniority or rank rather than the role itself; dropped from titles before
