@@ -362,6 +362,10 @@ def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicate_descriptions(_current(spark, folder, ["description"]))
 
 
+def similar_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_postings(_current(spark, folder, ["title", "description"]))
+
+
 def skill_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.skill_pagerank(_loaded(spark, folder)["job_skills"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirescope import queries as q
 from hirescope.operators.graph import connected_components, pagerank
-from hirescope.operators.similarity import jaccard, word_shingles
+from hirescope.operators.similarity import jaccard, top_k_similar_sets, word_shingles
 from hirescope.plans import ml
 from hirescope.plans.similarity import near_duplicate_descriptions
 
@@ -37,6 +37,46 @@ def test_near_copies_match_brute_force(spark, sf0001):
     assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
 
 
+def _brute_force_neighbours(sets: dict[int, set], k: int) -> set[tuple]:
+    out = set()
+    for a, sa in sets.items():
+        scored = []
+        for b, sb in sets.items():
+            if a != b and sa & sb:
+                scored.append((-len(sa & sb) / len(sa | sb), b))
+        for rank, (neg, b) in enumerate(sorted(scored)[:k], start=1):
+            out.add((a, rank, b, round(-neg, 9)))
+    return out
+
+
+def test_nearest_sets_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    vocab = [f"w{i}" for i in range(40)]
+    rows = []
+    # Random word sets of varied size, a group of seven identical sets (more copies than k),
+    # a pair of identical sets, empty sets and a set sharing no word with any other.
+    for key in range(1, 41):
+        size = int(rng.integers(1, 15))
+        rows.append((key, [str(w) for w in rng.choice(vocab, size=size, replace=False)]))
+    rows += [(100 + i, ["w1", "w2", "w3", "w4"]) for i in range(7)]
+    rows += [(200, ["w5", "w6"]), (201, ["w6", "w5"])]
+    rows += [(300, []), (301, []), (400, ["lonely"])]
+    docs = spark.createDataFrame(rows, "key bigint, words array<string>")
+    got = {
+        (r.key, r.rank, r.other, round(r.similarity, 9))
+        for r in top_k_similar_sets(docs, "key", "words", k=5).collect()
+    }
+    truth = _brute_force_neighbours({k: set(w) for k, w in rows if w}, 5)
+    assert got == truth
+
+
+def test_similar_postings_ranks(spark, sf0001):
+    df = q.similar_postings(spark, sf0001)
+    assert [f.name for f in df.schema.fields] == ["job_id", "rank", "similar_job_id", "similarity"]
+    rows = df.collect()
+    assert rows and all(1 <= r.rank <= 5 and r.job_id != r.similar_job_id and 0 < r.similarity <= 1 for r in rows)
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("a", "c", 1.0)]
     both = edges + [(d, s, w) for s, d, w in edges]
