@@ -102,9 +102,11 @@ def postings_rolling_7day(current: DataFrame) -> DataFrame:
     day = F.date_trunc("day", "listed_time").cast("timestamp_ntz")
     daily = current.groupBy("work_type", day.alias("day")).agg(F.count(F.lit(1)).alias("postings"))
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    # Each work type expands the day range itself; the only join is with the one-row bounds.
     types = daily.select("work_type").distinct()
-    grid = types.crossJoin(days).alias("g")
+    grid = types.crossJoin(F.broadcast(bounds)).select(
+        "work_type", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")
+    ).alias("g")
     d = daily.alias("d")
     on = F.col("g.work_type").eqNullSafe(F.col("d.work_type")) & (F.col("g.day") == F.col("d.day"))
     filled = grid.join(d, on, "left").select(
