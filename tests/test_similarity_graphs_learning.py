@@ -15,11 +15,12 @@ from hirescope.plans.similarity import near_duplicate_descriptions
 
 def test_near_copies_match_brute_force(spark, sf0001):
     current = q.dedupe_job_postings(spark, sf0001).select("job_id", "description")
-    # Made-up near copies for the test: one long text, a copy with one word changed, and an
-    # unrelated text.
+    # Made-up near copies for the test: one long text posted three times, a variant with one
+    # word changed posted twice, an unrelated text and a missing one.
     base = " ".join(f"word{i}" for i in range(60))
+    variant = base.replace("word30", "other")
     extra = spark.createDataFrame(
-        [(1, base), (2, base.replace("word30", "other")), (3, "short text only"), (4, None)],
+        [(1, base), (2, variant), (3, "short text only"), (4, None), (5, base), (6, base), (7, variant)],
         "job_id bigint, description string",
     )
     docs = current.unionByName(extra)
@@ -33,6 +34,8 @@ def test_near_copies_match_brute_force(spark, sf0001):
         for r in a.join(b, F.col("a") < F.col("b")).select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("j")).where("j >= 0.8").collect()
     }
     assert (1, 2) in got
+    assert all(got[p] == 1.0 for p in [(1, 5), (1, 6), (5, 6), (2, 7)])
+    assert {(1, 7), (2, 5), (2, 6), (5, 7), (6, 7)} <= set(got)
     assert len(set(truth) & set(got)) >= 0.95 * len(truth)
     assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
 
