@@ -362,6 +362,10 @@ def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicate_descriptions(_current(spark, folder, ["description"]))
 
 
+def description_near_copy_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.description_near_copy_clusters(_current(spark, folder, ["company_name", "description"]))
+
+
 def similar_postings(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_postings(_current(spark, folder, ["title", "description"]))
 

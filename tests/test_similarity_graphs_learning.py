@@ -10,7 +10,7 @@ from hirescope import queries as q
 from hirescope.operators.graph import connected_components, pagerank
 from hirescope.operators.similarity import jaccard, top_k_similar_sets, word_shingles
 from hirescope.plans import ml
-from hirescope.plans.similarity import near_duplicate_descriptions
+from hirescope.plans.similarity import description_near_copy_clusters, near_duplicate_descriptions
 
 
 def test_near_copies_match_brute_force(spark, sf0001):
@@ -40,6 +40,69 @@ def test_near_copies_match_brute_force(spark, sf0001):
     assert all(abs(got[k] - truth[k]) < 1e-9 for k in got)
 
 
+def test_near_copy_clusters_match_brute_force(spark, sf0001):
+    current = q.dedupe_job_postings(spark, sf0001).select("job_id", "company_name", "description")
+    # Made-up postings for the test: one text posted three times by two companies, a variant of
+    # it, a chain of texts each one word away from the previous (the ends are not near copies of
+    # each other), an unrelated text, a missing description and a missing company.
+    base = " ".join(f"word{i}" for i in range(60))
+    words = [f"item{i}" for i in range(200)]
+
+    def changed(positions):
+        out = list(words)
+        for i in positions:
+            out[i] = f"new{i}"
+        return " ".join(out)
+
+    # Three changed words cost 15 of 196 shingles (Jaccard 0.86); six cost 30 (0.73).
+    chain0 = changed([])
+    chain1 = changed([20, 60, 100])
+    chain2 = changed([20, 60, 100, 140, 170, 185])
+    chain3 = changed([20, 60, 100, 140, 170, 185, 5, 80, 120])
+    extra = spark.createDataFrame(
+        [
+            (-1, "Firm A", base), (-5, "Firm B", base), (-6, "Firm A", base),
+            (-2, "Firm C", base.replace("word30", "other")),
+            (-10, "Firm D", chain0), (-11, None, chain1), (-12, "Firm E", chain2), (-13, "Firm E", chain3),
+            (-3, "Firm F", "short text only"), (-4, "Firm G", None),
+        ],
+        "job_id bigint, company_name string, description string",
+    )
+    docs = current.unionByName(extra)
+    got = {r.job_id: r for r in description_near_copy_clusters(docs).collect()}
+
+    sh = docs.where("description IS NOT NULL").select("job_id", word_shingles(F.col("description")).alias("s"))
+    sh = sh.where(F.size("s") > 0).checkpoint()
+    a = sh.select(F.col("job_id").alias("a"), F.col("s").alias("sa"))
+    b = sh.select(F.col("job_id").alias("b"), F.col("s").alias("sb"))
+    pairs = a.join(b, F.col("a") < F.col("b")).where(jaccard(F.col("sa"), F.col("sb")) >= 0.8).select("a", "b").collect()
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for p in pairs:
+        ra, rb = find(p.a), find(p.b)
+        parent[max(ra, rb)] = min(ra, rb)
+    clusters: dict[int, list[int]] = {}
+    for node in list(parent):
+        clusters.setdefault(find(node), []).append(node)
+    company = {r.job_id: r.company_name for r in docs.select("job_id", "company_name").collect()}
+    truth = {}
+    for members in clusters.values():
+        companies = {company[m] for m in members if company[m] is not None}
+        for m in members:
+            truth[m] = (company[m], min(members), len(members), len(companies))
+
+    assert set(got) == set(truth)
+    assert {k: (r.company_name, r.cluster_id, r.cluster_size, r.cluster_companies) for k, r in got.items()} == truth
+    assert got[-1].cluster_size == 4 and got[-1].cluster_companies == 3
+    assert got[-10].cluster_id == -13 and got[-10].cluster_size == 4 and got[-10].cluster_companies == 2
+    assert -3 not in got and -4 not in got
+
+
 def _brute_force_neighbours(sets: dict[int, set], k: int) -> set[tuple]:
     out = set()
     for a, sa in sets.items():
