@@ -66,6 +66,39 @@ def annualized_salary_by_title(current: DataFrame) -> DataFrame:
     )
 
 
+def salary_outliers(current: DataFrame, factor: float = 10.0, min_postings: int = 3) -> DataFrame:
+    """Current USD postings whose yearly pay is ``factor`` times above or below the median of
+    their lower-cased title and pay period, for review before pay reports use them.
+
+    Pay and its yearly scaling follow ``annualized_salary_by_title``. Only groups with at least
+    ``min_postings`` paid postings have a median worth comparing against. The median is a
+    ``percentile_approx`` sketch, combined map-side, so a title holding a third of all rows
+    never gathers its values in one task; it is exact while a group is small. The per-group
+    medians are joined back on the group key, which lets adaptive execution split a hot key.
+    """
+    pay = F.coalesce("max_salary", "med_salary")
+    paid = (
+        current.where((F.col("currency") == "USD") & pay.isNotNull()
+                      & annual_factor(F.col("pay_period")).isNotNull())
+        .select("job_id", F.lower("title").alias("title"), "pay_period",
+                (pay * annual_factor(F.col("pay_period"))).alias("annual_pay"))
+    )
+    spread = (
+        paid.groupBy("title", "pay_period")
+        .agg(F.count(F.lit(1)).alias("group_postings"),
+             F.percentile_approx("annual_pay", 0.5).alias("group_median"))
+        .where((F.col("group_postings") >= min_postings) & (F.col("group_median") > 0))
+    )
+    ratio = F.col("annual_pay") / F.col("group_median")
+    return (
+        paid.join(spread, ["title", "pay_period"])
+        .withColumn("pay_ratio", ratio)
+        .where((ratio >= factor) | (ratio <= 1.0 / factor))
+        .select("job_id", "title", "pay_period", "annual_pay", "group_median", "pay_ratio",
+                "group_postings")
+    )
+
+
 def application_rate_by_experience(current: DataFrame) -> DataFrame:
     """Applications per view by experience level over current postings with both counters."""
     rows = require_not_null(current, ["views", "applies"])

@@ -122,6 +122,11 @@ def annualized_salary_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return postings.annualized_salary_by_title(_current(spark, folder, cols))
 
 
+def salary_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    cols = ["title", "currency", "max_salary", "med_salary", "pay_period"]
+    return postings.salary_outliers(_current(spark, folder, cols))
+
+
 def application_rate_by_experience(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["formatted_experience_level", "views", "applies"]
     return postings.application_rate_by_experience(_current(spark, folder, cols))
