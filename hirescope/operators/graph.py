@@ -74,31 +74,40 @@ def pagerank(
     return _normalised(x)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, check_every: int = 2) -> DataFrame:
-    """Connected components of ``nodes`` (column ``node``, a number) joined through shared
-    ``links`` rows (``node``, ``via``): nodes sharing a ``via`` value are connected.
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as rows (``a``, ``b``).
 
-    Min-label propagation over the bipartite node–via graph: each via takes the smallest label
-    of its nodes, each node the smallest label of its vias, until no label changes. A via shared
-    by a huge number of nodes only costs a partial ``min`` aggregation; no pairs are formed.
-    Returns (node, component), the component being its smallest node.
-    """
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    edges = links.select("node", "via").distinct().checkpoint()
-
-    def step(lab: DataFrame) -> DataFrame:
-        via_label = edges.join(lab, "node").groupBy("via").agg(F.min("label").alias("vl"))
-        node_best = edges.join(via_label, "via").groupBy("node").agg(F.min("vl").alias("best"))
-        return lab.join(node_best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("best", F.col("label"))).alias("label")
-        )
+    Alternates two steps until nothing changes: every node links its larger neighbours to its
+    smallest one, then its smaller neighbours and itself. The graph becomes one star around the
+    smallest node of each component after a number of rounds that grows with the logarithm of its
+    size, also for long chains. Returns (node, component) for every node with an edge."""
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+
+    def smallest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "u")
 
+    state = None
     while True:
-        before = labels
-        for _ in range(check_every):
-            labels = step(labels)
-        labels = labels.checkpoint()
-        changed = labels.alias("a").join(before.alias("b"), "node").where(F.col("a.label") != F.col("b.label"))
-        if changed.limit(1).count() == 0:
+        both = edges.union(edges.select(F.col("b"), F.col("a")))
+        near = both.join(smallest(both), F.col("a") == F.col("u")).where("b > a")
+        edges = near.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        near = edges.join(smallest(edges), F.col("a") == F.col("u"))
+        moved = near.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        edges = moved.union(near.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Connected components of ``nodes`` (column ``node``, a number) joined through shared
+    ``links`` rows (``node``, ``via``): nodes sharing a ``via`` value are connected.
+
+    Each node is linked to the smallest node of each of its vias, so no pairs are formed however
+    many nodes share one. Returns (node, component), the component being its smallest node."""
+    links = links.select("node", "via").distinct()
+    first = links.groupBy("via").agg(F.min("node").alias("b"))
+    found = components(links.join(first, "via").select(F.col("node").alias("a"), "b"))
+    return nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
