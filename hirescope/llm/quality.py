@@ -24,7 +24,7 @@ THRESHOLD = 0.5
 BITS = 18
 
 # The classifier is fitted on at most this many labelled documents of at most this many bytes each.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 3000
 SAMPLE_TEXT_BYTES = 1 << 16
 
 SPACE = np.zeros(256, bool)
@@ -145,13 +145,14 @@ def fit(texts: list[str], good: np.ndarray) -> QualityModel | None:
             # Equal features of a text are summed, each kind of n-gram weighing 1 in all.
             keys, n = np.unique(text.astype(np.int64) << BITS | feature.astype(np.int64), return_counts=True)
             row = keys >> BITS
-            rows.append(row + done)
-            columns.append(keys & ((1 << BITS) - 1))
-            values.append(n / np.bincount(text, minlength=len(part))[row])
+            rows.append((row + done).astype(np.int32))
+            columns.append((keys & ((1 << BITS) - 1)).astype(np.int32))
+            values.append((n / np.bincount(text, minlength=len(part))[row]).astype(np.float32))
         done += len(part)
-    rows, columns, values = map(np.concatenate, (rows, columns, values))
+    rows = np.concatenate(rows)
     order = np.argsort(rows, kind="stable")
-    weights, bias = fit_sparse(rows[order], columns[order], values[order], good[~held], 1 << BITS)
+    rows, columns, values = rows[order], np.concatenate(columns)[order], np.concatenate(values)[order]
+    weights, bias = fit_sparse(rows, columns, values, good[~held], 1 << BITS)
     model = QualityModel(weights.astype(np.float32), bias, 1.0, 0.0)
     rest = pa.array([t for t, h in zip(texts, held) if h], pa.large_string())
     scores = np.concatenate([model.score(Parts.of(part)) for part in text_slices(rest)])
