@@ -6,9 +6,11 @@ of a component is equal in two documents with a probability of exactly their wei
 similarity. The weight axis is divided into intervals of doubling length, so a shingle that occurs
 often costs a few processes, not one for each occurrence.
 
-Signatures are banded. Documents that share a band are compared with a few leaders of it, and what
-is left in different classes with each other; a link counts when the bags themselves are similar
-enough. Texts with the same bag are one node throughout, so exact copies never meet in a band.
+Signatures are banded. Documents that share a band are compared with leaders of it, not with each
+other, so the work grows with the documents and not with the square of a group. A link counts when
+the bags themselves are similar enough. Bands whose members are still in different classes get other
+leaders, until a turn links nothing more. Texts with the same bag are one node throughout, so exact
+copies never meet in a band.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from .text_arrays import flat, mix, owners, runs, segment_hashes, text_slices, w
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-# How many rounds compare with leaders before the rest of each band is compared in full.
-LEADER_ROUNDS = 3
+# Leaders of a band in each turn, and the most turns.
+LEADERS, TURNS = 2, 4
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -139,39 +141,41 @@ def linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(compare("grams_a", "grams_b") >= SIMILARITY).select("a", "b")
 
 
-def similar_nodes(nodes: DataFrame) -> DataFrame:
+def leader_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """For each (band, node, size, class) member a few pairs (``a``, ``b``) of different classes.
+
+    Each band has LEADERS leaders, other ones in each turn. A node is paired, for each of these
+    ranks, with the leader that most of its bands share."""
+    rank = lambda i: F.xxhash64(F.lit(turn * LEADERS + i), "node")
+    lead = members.groupBy("band").agg(*[F.min_by(F.struct("node", "size", "class"), rank(i)).alias(f"lead{i}") for i in range(LEADERS)])
+    leaders = F.array(*[F.struct(F.lit(i).alias("rank"), F.col(f"lead{i}").alias("to")) for i in range(LEADERS)])
+    near = members.join(lead, "band").select("node", "size", "class", F.explode(leaders).alias("l"))
+    near = near.select("node", "size", "class", "l.rank", "l.to").where("class != to.class")
+    near = near.where((F.col("size") >= SIMILARITY * F.col("to.size")) & (F.col("to.size") >= SIMILARITY * F.col("size")))
+    shared = near.groupBy("node", "rank", F.col("to.node").alias("b")).agg(F.count("*").alias("n"))
+    best = shared.groupBy("node", "rank").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    return best.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+
+
+def similar_nodes(rows: DataFrame) -> DataFrame:
     """(node, component) of the nodes that have a similar one, from (node, size, bands, grams)."""
-    in_bands = nodes.select(F.explode("bands").alias("band"), "node", "size")
+    in_bands = rows.select(F.explode("bands").alias("band"), "node", "size")
     shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = in_bands.join(shared.select("band"), "band").checkpoint()
-    nodes = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "grams").checkpoint()
-    fits = lambda a, b: (F.col(a) >= SIMILARITY * F.col(b)) & (F.col(b) >= SIMILARITY * F.col(a))
-
-    edges, found, tried = None, None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        now = members.withColumn("class", F.col("node"))
-        if found is not None:
-            now = members.join(found, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
-            mixed = now.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-            now = now.join(mixed.select("band"), "band")
-        if turn < LEADER_ROUNDS:
-            # Another leader for each band and turn; each node is compared with one of them.
-            rank = F.xxhash64(F.lit(turn), "node")
-            leaders = now.groupBy("band").agg(F.min_by(F.struct("node", "size", "class"), rank).alias("lead"))
-            pairs = now.join(leaders, "band").where(F.col("class") != F.col("lead.class")).where(fits("size", "lead.size"))
-            pairs = pairs.groupBy("node").agg(F.min_by("lead.node", F.xxhash64("lead.node")).alias("b")).select(F.col("node").alias("a"), "b")
-        else:
-            other = now.select("band", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("class").alias("class_b"))
-            pairs = now.join(other, "band").where("class < class_b").where(fits("size", "size_b")).select(F.col("node").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        new = linked(pairs, nodes).checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
-        edges = new if edges is None else edges.union(new)
-        if turn == 0 or not new.isEmpty():
-            found = components(edges).checkpoint()
+    members = in_bands.join(shared.select("band"), "band").distinct().checkpoint()
+    nodes = rows.select("node", "grams").join(members.select("node").distinct(), "node", "left_semi")
+    nodes = nodes.dropDuplicates(["node"]).checkpoint()
+
+    pairs = leader_pairs(members.withColumn("class", F.col("node")), 0)
+    edges = linked(pairs, nodes).checkpoint()
+    found = components(edges).checkpoint()
+    for turn in range(1, TURNS):
+        classed = members.join(found, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
+        mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        more = linked(leader_pairs(classed.join(mixed.select("band"), "band"), turn), nodes).checkpoint()
+        if more.isEmpty():
+            break
+        edges = edges.union(more)
+        found = components(edges).checkpoint()
     return found
 
 
@@ -193,8 +197,7 @@ def with_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     rows.select("doc_id", "s.*").write.parquet(path)
     rows = spark.read.parquet(path)
     members = rows.select("doc_id", "node")
-    nodes = rows.where("node is not null").dropDuplicates(["node"]).drop("doc_id")
-    found = similar_nodes(nodes)
+    found = similar_nodes(rows.where("node is not null").drop("doc_id"))
     by_node = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     classes = by_node.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     totals = classes.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
