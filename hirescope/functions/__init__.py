@@ -9,6 +9,7 @@ from hirescope.functions.text import (
     state_code,
     title_case,
     trim_spaces,
+    whole_number,
 )
 from hirescope.functions.time import epoch_to_timestamp, epoch_unit, seconds_between
 
@@ -24,4 +25,5 @@ __all__ = [
     "state_code",
     "title_case",
     "trim_spaces",
+    "whole_number",
 ]

@@ -82,3 +82,11 @@ def state_code(location: Column | str) -> Column:
     tail = trim_spaces(F.substring_index(trim_spaces(location), ",", -1))
     has_comma = F.instr(_col(location), ",") > 0
     return F.when(has_comma & tail.rlike(STATE_CODE_PATTERN), F.upper(tail))
+
+
+def whole_number(text: Column) -> Column:
+    """A number written as text as BIGINT: '12' and '12.0' read as 12, any other fraction or text
+    that is no number fails the job."""
+    number = text.cast("decimal(38,15)")
+    broken = F.raise_error(F.concat(F.lit("not a whole number: "), text)).cast("bigint")
+    return F.when(text.isNotNull(), F.when(number == F.floor(number), number.cast("bigint")).otherwise(broken))

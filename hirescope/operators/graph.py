@@ -34,7 +34,7 @@ def pagerank(
     solution of x = (1 - d)/n + d·Pᵀx in which dangling nodes simply lose their mass. Iterating
     that system reads the previous vector once per step (a linear plan) and needs no global
     leak term; iteration stops when the normalised vector changes by less than ``tolerance`` in
-    total over one step. Returns (node, rank).
+    total over one step, and fails after ``max_iterations``. Returns (node, rank).
     """
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
@@ -70,8 +70,8 @@ def pagerank(
             .first()["d"]
         )
         if change is not None and change < tolerance:
-            break
-    return _normalised(x)
+            return _normalised(x)
+    raise RuntimeError(f"the ranks still change by {change} after {done} iterations")
 
 
 def components(edges: DataFrame) -> DataFrame:

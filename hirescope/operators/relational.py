@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirescope.functions.text import trim_spaces
+from hirescope.functions.text import trim_spaces, whole_number
 
 
 def _cols(names: str | Iterable[str]) -> list[str]:
@@ -41,14 +41,14 @@ def filter_max_length(df: DataFrame, column: str, n: int) -> DataFrame:
 def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Name positional columns after ``schema`` and cast them to its types.
 
-    Whole numbers go through ``decimal(38,0)`` so that '12.0' reads as 12; in ANSI mode a value
-    that does not parse fails the job instead of turning into NULL.
+    '12.0' reads as the whole number 12, and any other fraction fails the job; in ANSI mode so does
+    every value that does not parse.
     """
     out = []
     for src, fld in zip(df.columns, schema.fields):
         c = F.col(f"`{src}`")
         if isinstance(fld.dataType, T.LongType):
-            c = trim_spaces(c).cast("decimal(38,0)").cast(fld.dataType)
+            c = whole_number(trim_spaces(c))
         elif not isinstance(fld.dataType, T.StringType):
             c = c.cast(fld.dataType)
         out.append(c.alias(fld.name))
@@ -66,7 +66,7 @@ def extract_json_fields(df: DataFrame, column: str, fields: T.StructType) -> Dat
             v = F.col(column).getField(fld.name).cast("string")
         v = F.nullif(v, F.lit(""))
         if isinstance(fld.dataType, T.LongType):
-            v = v.cast("decimal(38,0)").cast(fld.dataType)
+            v = whole_number(v)
         elif not isinstance(fld.dataType, T.StringType):
             v = v.cast(fld.dataType)
         out.append(v.alias(fld.name))
@@ -99,12 +99,6 @@ def drop_with_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame
     return child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
 
 
-def join_on_predicate(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Theta join on an arbitrary predicate. Spark plans a nested-loop join, so keep one side
-    small; reports avoid it where the predicate reads one side only."""
-    return left.join(right, condition, "inner")
-
-
 # ---------------------------------------------------------------------------------------------
 # aggregation, windows and sorting
 

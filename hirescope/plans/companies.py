@@ -117,15 +117,13 @@ def company_industry_mix(current: DataFrame, companies: DataFrame, company_indus
     company (lowest id per name) counts once under each of its distinct industries; unmatched
     postings and companies without industries count under NULL.
 
-    Postings are first counted per matched company id, so only (company, count) rows meet the
-    industries table."""
-    named = current.where(F.col("company_name").isNotNull()).select(
-        F.trim("company_name").alias("match_name")
-    )
+    Postings are counted by name first, so only counts meet the companies and their industries."""
+    named = current.where(F.col("company_name").isNotNull())
+    named = named.groupBy(F.trim("company_name").alias("match_name")).agg(F.count(F.lit(1)).alias("n"))
     per_company = (
         named.join(company_by_name(companies, ()), "match_name", "left")
         .groupBy("company_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     inds = company_industries.select("company_id", "industry").distinct()
     mixed = per_company.join(inds, "company_id", "left")

@@ -27,11 +27,11 @@ from hirescope.plans.reports import company_by_name
 FEATURES = 1 << 16
 LEVEL_FEATURES = 1 << 16
 
-# Words that mark seniority or rank rather than the role itself; dropped from titles before
-# clustering (so "Senior Data Engineer" and "Data Engineer II" share a role).
+# Words that mark seniority rather than the role itself; dropped from titles before clustering (so
+# "Senior Data Engineer" and "Data Engineer II" share a role). Words that make another role, such as
+# assistant, associate, staff, head and chief, are not among them.
 SENIORITY_WORDS = (
-    "senior", "sr", "junior", "jr", "lead", "principal", "staff", "head", "chief", "associate",
-    "assistant", "entry", "level", "mid", "intern", "trainee", "apprentice", "i", "ii", "iii", "iv", "v",
+    "senior", "sr", "junior", "jr", "lead", "principal", "entry", "level", "mid", "intern", "trainee", "apprentice", "i", "ii", "iii", "iv", "v",
 )
 
 
@@ -51,7 +51,7 @@ def annual_pay(current: DataFrame) -> Column:
 
 
 def pay_features(current: DataFrame, job_industries: DataFrame, companies: DataFrame) -> DataFrame:
-    """(job_id, title, tokens, annual_pay) with tokens from title words, level, work type,
+    """(job_id, title, tokens, annual_pay, states_pay) with tokens from title words, level, work type,
     industries, state and company size (company matched by exact trimmed name)."""
     inds = job_industries.groupBy("job_id").agg(F.collect_set(F.col("industry_id").cast("string")).alias("inds"))
     sizes = company_by_name(companies)
@@ -67,7 +67,10 @@ def pay_features(current: DataFrame, job_industries: DataFrame, companies: DataF
         _one("st:", state_code("location")),
         _one("size:", F.col("company_size")),
     )
-    return base.select("job_id", "title", tokens.alias("tokens"), annual_pay(base).alias("annual_pay"))
+    states_pay = F.coalesce("min_salary", "med_salary", "max_salary").isNotNull()
+    return base.select(
+        "job_id", "title", tokens.alias("tokens"), annual_pay(base).alias("annual_pay"), states_pay.alias("states_pay")
+    )
 
 
 def train_pay_model(features: DataFrame):
@@ -95,7 +98,7 @@ def salary_prediction(current: DataFrame, job_industries: DataFrame, companies:
     """Predicted yearly pay (USD) of current postings that state none."""
     feats = pay_features(current, job_industries, companies).checkpoint()
     model = train_pay_model(feats)
-    todo = feats.where(F.col("annual_pay").isNull())
+    todo = feats.where(~F.col("states_pay"))
     return model.transform(todo).select("job_id", "title", F.expm1("prediction").alias("predicted_annual_pay"))
 
 
@@ -148,9 +151,10 @@ def experience_level_classifier(current: DataFrame) -> DataFrame:
 
 
 def role_key(title: Column) -> Column:
-    """A title reduced to its role: lower-cased letter/digit words without seniority words."""
+    """A title reduced to its role: lower-cased letter/digit words without seniority words. A title
+    of such words alone, or without any word, is its own role."""
     words = F.filter(alnum_words(title), lambda w: ~w.isin(*SENIORITY_WORDS))
-    return F.nullif(F.array_join(words, " "), F.lit(""))
+    return F.coalesce(F.nullif(F.array_join(words, " "), F.lit("")), F.lower(F.trim(title)))
 
 
 def _char_trigrams(key: Column) -> Column:
@@ -173,7 +177,7 @@ def title_clustering(postings: DataFrame, spelling_threshold: float = 0.8) -> Da
     canonical_title, postings).
     """
     titles = postings.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("postings"))
-    keyed = titles.withColumn("role_key", role_key(F.col("title"))).where(F.col("role_key").isNotNull())
+    keyed = titles.withColumn("role_key", role_key(F.col("title")))
     keys = keyed.groupBy("role_key").agg(F.sum("postings").alias("n")).withColumn(
         "key_id", F.xxhash64("role_key")
     ).checkpoint()

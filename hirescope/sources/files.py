@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirescope.functions.text import whole_number
 from hirescope.functions.time import epoch_to_timestamp
 from hirescope.schemas import TABLES, TableSpec
 
@@ -35,7 +36,7 @@ def _typed(c, dtype: T.DataType):
         return F.nullif(c, F.lit(""))
     text = F.nullif(c, F.lit(""))
     if isinstance(dtype, T.LongType):
-        return text.cast("decimal(38,0)").cast(dtype)
+        return whole_number(text)
     return text.cast(dtype)
 
 

@@ -67,10 +67,10 @@ def _merge_sink(location: str, key: str | list[str], order: list[Column]) -> Cal
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if len(keys) == 1:
-            merge_by_key(spark, location, batch, keys[0], order, staging=f"{location}_staging/{batch_id}")
+            merge_by_key(spark, location, batch, keys[0], order)
         else:
             composite = batch.withColumn("__key", F.to_json(F.struct(*keys)))
-            merge_by_key(spark, location, composite, "__key", order, staging=f"{location}_staging/{batch_id}")
+            merge_by_key(spark, location, composite, "__key", order)
 
     return sink
 

@@ -91,4 +91,4 @@ def test_merge_keeps_latest_and_is_idempotent(spark, sf001, tmp_path):
     twice = sorted(map(tuple, tables.read_merged(spark, loc).select(*loaded.columns).collect()), key=repr)
     assert once == twice
     want = sorted(map(tuple, postings.dedupe_job_postings(loaded).select(*loaded.columns).collect()), key=repr)
-    assert [r[0] for r in once] == [r[0] for r in want]
+    assert once == want

@@ -230,3 +230,18 @@ def test_title_clusters_merge_seniority_and_spelling(spark):
     got = {r.title: r.cluster_id for r in ml.title_clustering(df).collect()}
     assert got["Senior Data Engineer"] == got["Data Engineer"] == got["Data Engineer II"] == got["Data Enginer"]
     assert got["Nurse"] != got["Data Engineer"]
+
+
+def test_titles_of_other_roles_stay_apart_and_none_is_lost(spark):
+    titles = ["Associate", "Lead", "Chief of Staff", "Head of Staff", "Dental Assistant", "Dental Associate", "Senior Cook", "Cook", "?!"]
+    got = {r.title: r.cluster_id for r in ml.title_clustering(spark.createDataFrame([(t,) for t in titles], "title string")).collect()}
+    assert set(got) == set(titles)
+    assert got["Senior Cook"] == got["Cook"] and len(set(got.values())) == len(titles) - 1
+
+
+def test_components_of_a_long_chain(spark):
+    from hirescope.operators.graph import components
+
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = components(chain.union(spark.createDataFrame([(5000, 5001)], "a long, b long"))).collect()
+    assert {r.node: r.component for r in got} == {**dict.fromkeys(range(1001), 0), 5000: 5000, 5001: 5000} and len(got) == 1003

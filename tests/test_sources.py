@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from hirescope.schemas import BENEFITS, COMPANIES, JOB_SKILLS
+from hirescope.schemas import BENEFITS, COMPANIES, EMPLOYEE_COUNTS, JOB_SKILLS
 from hirescope.sources.files import list_source_files, scan_csv, scan_json_array, staging_views
 
 
@@ -79,3 +79,12 @@ def test_staging_views_register_eight_relations(spark, tmp_path):
     counts = {r.view_name: r.rows for r in staging_views(spark, str(root)).collect()}
     assert counts["stg_job_skills"] == 2 and len(counts) == 8
     assert spark.table("stg_job_skills").count() == 2
+
+
+@pytest.mark.parametrize("text", ["12.7", "abc", "1e-1"])
+def test_whole_number_columns_reject_fractions(spark, tmp_path, text):
+    (tmp_path / "counts.csv").write_text(f"company_id,employee_count,follower_count,time_recorded\n1,{text},2,3\n")
+    with pytest.raises(Exception):
+        scan_csv(spark, str(tmp_path / "counts.csv"), EMPLOYEE_COUNTS).collect()
+    (tmp_path / "counts.csv").write_text("company_id,employee_count,follower_count,time_recorded\n1,12.0,,3\n")
+    assert [tuple(r) for r in scan_csv(spark, str(tmp_path / "counts.csv"), EMPLOYEE_COUNTS).collect()] == [(1, 12, None, 3)]
