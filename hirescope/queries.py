@@ -388,7 +388,7 @@ def company_speciality_components(spark: SparkSession, folder: str) -> DataFrame
 
 def salary_prediction(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["title", "company_name", "formatted_experience_level", "work_type", "location",
-            "max_salary", "med_salary", "pay_period", "currency"]
+            "max_salary", "med_salary", "min_salary", "pay_period", "currency"]
     t = _loaded(spark, folder)
     return ml.salary_prediction(_current(spark, folder, cols), t["job_industries"], t["companies"])
 
