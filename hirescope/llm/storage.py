@@ -6,6 +6,9 @@ import uuid
 from typing import BinaryIO
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+MAX_TASKS = 10_000
 
 
 def located(uri: str) -> tuple[fs.FileSystem, str]:
@@ -24,3 +27,9 @@ def create(folder: str, suffix: str) -> tuple[BinaryIO, str]:
 def open_to_read(uri: str) -> BinaryIO:
     system, path = located(uri)
     return system.open_input_file(path)
+
+
+def one_task_each(rows: DataFrame) -> DataFrame:
+    """Rows that each stand for much work, such as a file to read, dealt evenly over that many
+    tasks. With a fixed number of partitions Spark does not join them for being small."""
+    return rows.repartition(max(1, min(rows.count(), MAX_TASKS)))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hirescope.session import scratch_path
 
-from .storage import create, open_to_read
+from .storage import create, one_task_each, open_to_read
 from .text_arrays import text_slices
 
 END_OF_TEXT = 0
@@ -266,4 +266,4 @@ def read_tokens(files: DataFrame, with_ids: bool = True) -> DataFrame:
                         yield pa.RecordBatch.from_pydict(columns)
 
     kind = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return pieces.repartition("uri", "first").mapInArrow(read, kind)
+    return one_task_each(pieces).mapInArrow(read, kind)

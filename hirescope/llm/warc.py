@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hirescope.session import scratch_path
 
-from .storage import create, open_to_read
+from .storage import create, one_task_each, open_to_read
 
 MIN_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -246,7 +246,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=SCHEMA)
 
-    return archives.select("uri").repartition("uri").mapInArrow(read, RECORDS)
+    return one_task_each(archives.select("uri")).mapInArrow(read, RECORDS)
 
 
 SCHEMA = pa.schema([tuple((name, pa.int64() if kind == "long" else pa.string())) for name, kind in (c.split() for c in RECORDS.split(", "))])
