@@ -86,17 +86,20 @@ def components(edges: DataFrame) -> DataFrame:
     def smallest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "u")
 
-    state = None
-    while True:
+    def only_stars(rows: DataFrame) -> bool:
+        """Whether every node either has a single smaller neighbour or none but larger ones."""
+        smaller = rows.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+        ends = smaller.union(rows.select("b", F.lit(0), F.lit(1)))
+        counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+        return counts.where("smaller + larger > 1 and smaller > 0").count() == 0
+
+    while not only_stars(edges):
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         near = both.join(smallest(both), F.col("a") == F.col("u")).where("b > a")
         edges = near.select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         near = edges.join(smallest(edges), F.col("a") == F.col("u"))
         moved = near.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         edges = moved.union(near.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))
 
