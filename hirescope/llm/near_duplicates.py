@@ -15,6 +15,8 @@ copies never meet in a band.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +32,8 @@ from .text_arrays import flat, mix, owners, runs, segment_hashes, text_slices, w
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-# Leaders of a band in each turn, and the most turns.
-LEADERS, TURNS = 2, 4
+# Leaders of a band in each turn.
+LEADERS = 2
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,7 +132,7 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose bags have a similarity of at least SIMILARITY."""
+    """The ``pairs`` whose bags ``a`` and ``b`` have a similarity of at least SIMILARITY."""
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -138,45 +140,49 @@ def linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     left = nodes.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.join(left, "a").join(right, "b").where(compare("grams_a", "grams_b") >= SIMILARITY).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(compare("grams_a", "grams_b") >= SIMILARITY).select(*pairs.columns)
 
 
 def leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """For each (band, node, size, class) member a few pairs (``a``, ``b``) of different classes.
+    """For each (band, node, size, class) member a few pairs of nodes of different classes: ``a``,
+    ``class_a``, ``b``, ``class_b``.
 
-    Each band has LEADERS leaders, other ones in each turn. A node is paired, for each of these
-    ranks, with the leader that most of its bands share."""
+    Each band of several classes has LEADERS leaders, other ones in each turn. A node is paired, for
+    each of these ranks, with the leader that most of its bands share."""
     rank = lambda i: F.xxhash64(F.lit(turn * LEADERS + i), "node")
-    lead = members.groupBy("band").agg(*[F.min_by(F.struct("node", "size", "class"), rank(i)).alias(f"lead{i}") for i in range(LEADERS)])
+    lead = members.groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"),
+        *[F.min_by(F.struct("node", "size", "class"), rank(i)).alias(f"lead{i}") for i in range(LEADERS)])
     leaders = F.array(*[F.struct(F.lit(i).alias("rank"), F.col(f"lead{i}").alias("to")) for i in range(LEADERS)])
-    near = members.join(lead, "band").select("node", "size", "class", F.explode(leaders).alias("l"))
+    lead = lead.where("low < high").select("band", leaders.alias("leaders"))
+    near = members.join(lead, "band").select("node", "size", "class", F.explode("leaders").alias("l"))
     near = near.select("node", "size", "class", "l.rank", "l.to").where("class != to.class")
     near = near.where((F.col("size") >= SIMILARITY * F.col("to.size")) & (F.col("to.size") >= SIMILARITY * F.col("size")))
-    shared = near.groupBy("node", "rank", F.col("to.node").alias("b")).agg(F.count("*").alias("n"))
-    best = shared.groupBy("node", "rank").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    return best.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    near = near.select("rank", F.struct("node", "class").alias("one"), F.struct("to.node", "to.class").alias("other"))
+    shared = near.groupBy("one", "rank", "other").agg(F.count("*").alias("n"))
+    best = shared.groupBy("one", "rank").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+    pairs = best.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    return pairs.select(
+        F.col("a.node").alias("a"), F.col("a.class").alias("class_a"), F.col("b.node").alias("b"), F.col("b.class").alias("class_b"))
 
 
 def similar_nodes(rows: DataFrame) -> DataFrame:
-    """(node, component) of the nodes that have a similar one, from (node, size, bands, grams)."""
+    """(node, component) of the nodes that share a band, from (node, size, bands, grams)."""
     in_bands = rows.select(F.explode("bands").alias("band"), "node", "size")
     shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = in_bands.join(shared.select("band"), "band").distinct().checkpoint()
     nodes = rows.select("node", "grams").join(members.select("node").distinct(), "node", "left_semi")
     nodes = nodes.dropDuplicates(["node"]).checkpoint()
 
-    pairs = leader_pairs(members.withColumn("class", F.col("node")), 0)
-    edges = linked(pairs, nodes).checkpoint()
-    found = components(edges).checkpoint()
-    for turn in range(1, TURNS):
-        classed = members.join(found, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
-        mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        more = linked(leader_pairs(classed.join(mixed.select("band"), "band"), turn), nodes).checkpoint()
-        if more.isEmpty():
-            break
-        edges = edges.union(more)
-        found = components(edges).checkpoint()
-    return found
+    classes = nodes.select("node", F.col("node").alias("class"))
+    classed = members.withColumn("class", F.col("node"))
+    for turn in count():
+        links = linked(leader_pairs(classed, turn), nodes).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).checkpoint()
+        if links.isEmpty():
+            return classes.withColumnRenamed("class", "component")
+        merged = components(links).withColumnRenamed("node", "class")
+        classes = classes.join(merged, "class", "left").select("node", F.coalesce("component", "class").alias("class")).checkpoint()
+        classed = members.join(classes, "node")
 
 
 def with_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
