@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators.relational import keep_with_parent, require_not_null
 from hirescope.plans.loads import with_loaded
 
+SKILL_SPELLING_VARIANTS_SQL = """
+WITH per_job AS (
+  SELECT upper(replace(skill_abr, ' ', '')) AS code, job_id, count(DISTINCT skill_abr) AS raw,
+         count(DISTINCT trim(skill_abr, ' ')) AS loaded
+  FROM raw_job_skills
+  WHERE skill_abr IS NOT NULL AND job_id IN (SELECT job_id FROM raw_job_postings)
+  GROUP BY 1, 2)
+SELECT code AS skill_abr, count(*) AS postings, count(*) FILTER (WHERE raw > 1) AS varied_postings,
+       CAST(sum(raw) AS BIGINT) AS raw_pairs, CAST(sum(loaded) AS BIGINT) AS loaded_pairs
+FROM per_job GROUP BY 1
+"""
+
 
 def skill_codes(job_skills: DataFrame) -> DataFrame:
     """Distinct (job_id, upper-cased trimmed code) of the loaded skills."""
@@ -62,6 +75,27 @@ def skills_per_posting(raw_postings: DataFrame, job_skills: DataFrame) -> DataFr
     )
 
 
+def skill_spelling_variants(raw_job_skills: DataFrame, raw_postings: DataFrame) -> DataFrame:
+    """How much spellings that differ only by case or spaces inflate the count of each skill code.
+
+    A code is the raw text in upper case without spaces. Per code: the jobs with it, those that have
+    it in several raw spellings, and the distinct pairs of job and spelling, raw and as loaded
+    (trimmed). A job's spellings are counted before the codes, so a common code is spread over its
+    jobs."""
+    kept = keep_with_parent(require_not_null(raw_job_skills, ["job_id", "skill_abr"]), raw_postings, "job_id")
+    code = F.upper(F.replace("skill_abr", F.lit(" "), F.lit("")))
+    spellings = kept.select("job_id", code.alias("code"), "skill_abr").distinct()
+    per_job = spellings.groupBy("code", "job_id").agg(
+        F.count(F.lit(1)).alias("raw"), F.size(F.collect_set(F.trim("skill_abr"))).alias("loaded")
+    )
+    return per_job.groupBy(F.col("code").alias("skill_abr")).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("raw") > 1).alias("varied_postings"),
+        F.sum("raw").alias("raw_pairs"),
+        F.sum("loaded").alias("loaded_pairs"),
+    )
+
+
 def benefits_coverage(benefits: DataFrame, raw_postings: DataFrame) -> DataFrame:
     """Per lower-cased benefit type: distinct jobs offering it, those where it was inferred,
     and the share of all distinct posted jobs."""

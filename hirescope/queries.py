@@ -278,6 +278,10 @@ def skills_per_posting(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def skill_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_spelling_variants(read_raw(spark, folder, "job_skills"), read_raw(spark, folder, "job_postings"))
+
+
 def benefits_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return skills.benefits_coverage(
         _loaded(spark, folder)["benefits"], read_raw(spark, folder, "job_postings")
