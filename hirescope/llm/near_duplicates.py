@@ -7,15 +7,15 @@ similarity. The weight axis is divided into intervals of doubling length, so a s
 often costs a few processes, not one for each occurrence.
 
 Signatures are banded. Documents that share a band are compared with leaders of it, not with each
-other, so the work grows with the documents and not with the square of a group. A link counts when
-the bags themselves are similar enough. Bands whose members are still in different classes get other
-leaders, until a turn links nothing more. Texts with the same bag are one node throughout, so exact
-copies never meet in a band.
+other, which joins large groups of near-copies at little cost. Whatever bands still hold several
+classes is then searched exactly: two similar bags share one of their rarest shingles, so those with
+a rare shingle in common are compared. A link counts when the bags themselves are similar enough.
+Texts with the same bag are one node throughout, so exact copies never meet in a band.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,13 @@ from .text_arrays import flat, mix, owners, runs, segment_hashes, text_slices, w
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-# Leaders of a band in each turn.
+# Leaders of a band in each turn, and turns before the exact search. They change its cost only.
 LEADERS = 2
+TURNS = 2
+# Shingles are ordered by how often their hash range occurs.
+RANGE_BITS = 20
+# Nodes with the same rare shingle are compared in blocks of about this many.
+BLOCK = 1000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,23 +171,94 @@ def leader_pairs(members: DataFrame, turn: int) -> DataFrame:
         F.col("a.node").alias("a"), F.col("a.class").alias("class_a"), F.col("b.node").alias("b"), F.col("b.class").alias("class_b"))
 
 
+def range_counts(nodes: DataFrame) -> np.ndarray:
+    """How many grams of ``nodes`` lie in each range of hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RANGE_BITS, np.int64)
+        for batch in batches:
+            for grams in batch["grams"]:
+                np.add.at(total, np.frombuffer(grams.as_py(), np.uint32) >> np.uint32(32 - RANGE_BITS), 1)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"range": at, "n": total[at]})
+
+    counts = nodes.select("grams").mapInArrow(count, "range long, n long").groupBy("range").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << RANGE_BITS, np.int64)
+    out[counts["range"].to_numpy()] = counts["n"].to_numpy()
+    return out
+
+
+def rare_grams(nodes: DataFrame) -> DataFrame:
+    """(node, size, class, gram, left) of the rarest grams of each node, as many as it takes for two
+    similar nodes to share one. ``left`` counts the node's grams from this one on, in order of
+    rarity. Grams that no other node can have are left out."""
+    counts = nodes.sparkSession.sparkContext.broadcast(range_counts(nodes))
+
+    @F.arrow_udf("array<struct<gram long, left long>>")
+    def rarest(bags: pa.Array) -> pa.Array:
+        grams, left, offsets = [], [], [0]
+        for bag in bags:
+            all_ = np.frombuffer(bag.as_py(), np.uint32)
+            n = counts.value[all_ >> np.uint32(32 - RANGE_BITS)]
+            first = np.lexsort((all_, n))[: len(all_) - int(np.ceil(SIMILARITY * len(all_) - 1e-6)) + 1]
+            at = np.flatnonzero(n[first] > 1)
+            grams.append(all_[first[at]].astype(np.int64))
+            left.append(len(all_) - at)
+            offsets.append(offsets[-1] + len(at))
+        if not grams:
+            return pa.array([], pa.list_(pa.struct([("gram", pa.int64()), ("left", pa.int64())])))
+        found = pa.StructArray.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(left))], ["gram", "left"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
+
+    return nodes.select("node", "size", "class", F.explode(rarest("grams")).alias("g")).select("node", "size", "class", "g.*")
+
+
+def rare_pairs(nodes: DataFrame) -> DataFrame:
+    """All pairs of ``nodes`` (node, size, class, grams) of different classes that may be similar,
+    as ``leader_pairs`` gives them.
+
+    Of two nodes of different classes one at least is not of the class that most nodes with their
+    shared gram have. Only such nodes look for others, so a large class is never paired with itself."""
+    rare = rare_grams(nodes).checkpoint()
+    by_class = rare.groupBy("gram", "class").agg(F.count("*").alias("n"))
+    by_gram = by_class.groupBy("gram").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+    by_gram = by_gram.where("classes > 1").select("gram", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    rare = rare.join(by_gram, "gram").checkpoint()
+    one = rare.where("class != main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    one = one.select("gram", "block", F.struct("node", "class").alias("one"), F.col("size").alias("one_size"), F.col("left").alias("one_left"))
+    other = rare.select("gram", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.struct("node", "class").alias("other"), "size", "left")
+    # Similar nodes share so many grams that the first shared one has at least as many from it on.
+    shared = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("one_size")) - 1e-6
+    pairs = one.join(other, ["gram", "block"]).where(F.col("one.class") != F.col("other.class")).where(F.least("left", "one_left") >= shared)
+    pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    return pairs.select(
+        F.col("a.node").alias("a"), F.col("a.class").alias("class_a"), F.col("b.node").alias("b"), F.col("b.class").alias("class_b"))
+
+
 def similar_nodes(rows: DataFrame) -> DataFrame:
     """(node, component) of the nodes that share a band, from (node, size, bands, grams)."""
     in_bands = rows.select(F.explode("bands").alias("band"), "node", "size")
     shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = in_bands.join(shared.select("band"), "band").distinct().checkpoint()
-    nodes = rows.select("node", "grams").join(members.select("node").distinct(), "node", "left_semi")
+    nodes = rows.select("node", "size", "grams").join(members.select("node").distinct(), "node", "left_semi")
     nodes = nodes.dropDuplicates(["node"]).checkpoint()
 
+    def merged(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = linked(pairs, nodes).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).checkpoint()
+        if links.isEmpty():
+            return classes
+        found = components(links).withColumnRenamed("node", "class")
+        return classes.join(found, "class", "left").select("node", F.coalesce("component", "class").alias("class")).checkpoint()
+
     classes = nodes.select("node", F.col("node").alias("class"))
     classed = members.withColumn("class", F.col("node"))
-    for turn in count():
-        links = linked(leader_pairs(classed, turn), nodes).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).checkpoint()
-        if links.isEmpty():
-            return classes.withColumnRenamed("class", "component")
-        merged = components(links).withColumnRenamed("node", "class")
-        classes = classes.join(merged, "class", "left").select("node", F.coalesce("component", "class").alias("class")).checkpoint()
+    for turn in range(TURNS):
+        classes = merged(classes, leader_pairs(classed, turn))
         classed = members.join(classes, "node")
+    mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    open_ = classed.join(mixed.select("band"), "band").select("node", "class").distinct()
+    classes = merged(classes, rare_pairs(nodes.join(open_, "node").checkpoint()))
+    return classes.withColumnRenamed("class", "component")
 
 
 def with_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
