@@ -48,6 +48,8 @@ LEFT_OUT_NAMES = re.compile(
     r"|share|sharing|social|subscribe|newsletter|signup|login|popup|modal|overlay|pagination|pager|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# has-sidebar or content-with-menu names a layout, not the part itself.
+LAYOUT_NAMES = re.compile(r"(?:(?<=[\s_-])|^)(?:has|with|no)[_-]\S*", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.IGNORECASE)
 
 
@@ -75,7 +77,7 @@ def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in LEFT_OUT_ROLES:
             return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(value):
+        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(LAYOUT_NAMES.sub("", value)):
             return True
     return False
 
@@ -118,15 +120,36 @@ def parse(page: str) -> list[Element]:
             close({"p"}, PARAGRAPH_INSIDE)
         parent = elements[stack[-1]]
         in_article = any(elements[i].tag in ("article", "main") for i in stack) if tag == "header" else False
-        left_out = parent.left_out or is_left_out(tag, token["attributes"], in_article)
+        left_out = is_left_out(tag, token["attributes"], in_article)
         parent.parts.append(len(elements))
         elements.append(Element(tag, stack[-1], left_out, parent.link or tag == "a"))
         if not token["attributes"].endswith("/"):
             stack.append(len(elements) - 1)
     add_text(page[done:])
+    settle_left_out(elements)
     return elements
 
 
+def settle_left_out(elements: list[Element]) -> None:
+    """Keeps what holds the page's content, whatever its name, and leaves out all below the rest.
+
+    The content is the main element or article with the most text; a page without one has it in the
+    elements that hold more than half of all text."""
+    chars = [sum(len(x.strip()) for x in element.parts if isinstance(x, str)) for element in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        chars[elements[i].parent] += chars[i]
+    content = max((i for i, x in enumerate(elements) if x.tag in ("main", "article")), key=lambda i: (chars[i], -i), default=None)
+    if content is None:
+        kept = {i for i, n in enumerate(chars) if 2 * n > chars[0]}
+    else:
+        kept = set()
+        while content >= 0:
+            kept.add(content)
+            content = elements[content].parent
+    for i, element in enumerate(elements):
+        element.left_out = i not in kept and (element.left_out or element.parent >= 0 and elements[element.parent].left_out)
+
+
 def measure(elements: list[Element]) -> None:
     """Characters, tags and densities of each element, from the innermost outwards."""
     for element in reversed(elements):
