@@ -3,9 +3,9 @@
 A page is read into a tree of elements. Elements whose tag, role or class says that they are no
 part of an article (menus, adverts, forms, comments and so on) are left out. For each other element
 the density is its characters per tag, lowered by the share of both that belongs to links. The
-subtree whose children have the largest sum of densities is the article's core; the lowest density
-on the path from the body to it is the threshold above which other parts of the page belong to the
-article as well.
+element whose children have the largest sum of densities is the article's core. The text is that of
+the whole article or main element around the core, or else of the content block that holds it, so
+headings, short paragraphs and lists beside the core stay.
 """
 
 from __future__ import annotations
@@ -189,31 +189,29 @@ def text_of(elements: list[Element], i: int, out: list[str]) -> None:
             todo += [gap, *reversed(elements[part].parts), gap]
 
 
+def content_block(elements: list[Element]) -> int:
+    """The outermost article or main element around the core. Without one, the largest element
+    around it that adds no more text in links than other text."""
+    core = max((i for i, x in enumerate(elements) if not x.left_out), key=lambda i: (elements[i].density_sum, -i))
+    named, block, i = -1, core, core
+    while i >= 0:
+        if elements[i].tag in ("article", "main"):
+            named = i
+        links = elements[i].link_chars - elements[block].link_chars
+        if 2 * links <= elements[i].chars - elements[block].chars:
+            block = i
+        i = elements[i].parent
+    return named if named >= 0 else block
+
+
 def main_text(page: str | None) -> str:
     """The text of the page's article, white space as single spaces; empty for NULL or no text."""
     if not page:
         return ""
     elements = parse(page)
     measure(elements)
-    n = len(elements)
-    # The element with the largest density sum in each subtree; the outermost of equals.
-    best = list(range(n))
-    for i in range(n - 1, 0, -1):
-        up = elements[i].parent
-        if elements[best[i]].density_sum > elements[best[up]].density_sum:
-            best[up] = best[i]
-    threshold, i = elements[best[0]].density, best[0]
-    while i >= 0:
-        threshold = min(threshold, elements[i].density)
-        i = elements[i].parent
-    chosen = {best[i] for i, x in enumerate(elements) if not x.left_out and x.chars and x.density >= threshold}
     out: list[str] = []
-    inside = [False] * n
-    for i, element in enumerate(elements):
-        inside[i] = element.parent >= 0 and (inside[element.parent] or element.parent in chosen)
-        if i in chosen and not inside[i]:
-            text_of(elements, i, out)
-            out.append(" ")
+    text_of(elements, content_block(elements), out)
     return " ".join("".join(out).split())
 
 
