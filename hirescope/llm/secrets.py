@@ -2,7 +2,8 @@
 
 Three patterns find assignments to password-like names, access key ids and long hexadecimal
 strings. A fourth test needs no pattern: a byte-pair vocabulary learned from ordinary text needs
-many tokens for a random string, so a long string with few characters per token is a likely secret.
+many tokens for a random string, so a string with few characters per token is a likely secret. The
+shorter it is, the fewer they must be, as short words of an unusual language come near.
 Known digests (hexadecimal strings of a digest's length, UUIDs) and identifiers (host names, paths,
 dotted or hyphenated words, plain numbers) are no such strings.
 """
@@ -26,12 +27,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings that may be random: long, and with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{20,}")
+# Strings that may be random, and the runs of letters and digits in them.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{12,}")
+RUN = re.compile(r"[A-Za-z0-9]{12,}")
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 DIGEST_LENGTHS = {32, 36, 40, 56, 64, 96, 128}
 IDENTIFIER = re.compile(r"(?:[A-Za-z]{2,}\d{0,4}|\d+)(?:[._/=+-]+(?:[A-Za-z]+\d{0,4}|\d+))*[._/=+-]*")
 MAX_CHARS_PER_TOKEN = 2.2
+# For runs of less than LONG_RUN characters.
+LONG_RUN, MAX_CHARS_PER_TOKEN_SHORT = 19, 1.5
 
 # How a vocabulary's ranks expect a text to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,9 +50,14 @@ def _encoding(ranks: bytes):
 
 
 def is_random(text: str, ranks: bytes) -> bool:
-    if DIGEST.fullmatch(text) and len(text) in DIGEST_LENGTHS or IDENTIFIER.fullmatch(text):
+    """Whether a whole string of letters, digits and signs is random, or a run of letters and digits in it."""
+    if DIGEST.fullmatch(text) and len(text) in DIGEST_LENGTHS:
         return False
-    return len(text) <= MAX_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(text))
+    few = lambda x, most: len(x) <= most * len(_encoding(ranks).encode_ordinary(x))
+    if len(text) >= 20 and re.search("[0-9]", text) and not IDENTIFIER.fullmatch(text) and few(text, MAX_CHARS_PER_TOKEN):
+        return True
+    runs = [x for x in RUN.findall(text) if not DIGEST.fullmatch(x)]
+    return any(few(x, MAX_CHARS_PER_TOKEN if len(x) >= LONG_RUN else MAX_CHARS_PER_TOKEN_SHORT) for x in runs)
 
 
 def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, str]]:
