@@ -6,12 +6,14 @@ every source, language and topic have their target shares. Documents are then ke
 probabilities in proportion to their cell's factor, scaled so that the sample has the wanted size.
 A cell that would need more words than it has is kept whole.
 
-Topics are those of a small k-means clustering of hashed words, fitted on a bounded sample and
-assigned to every text.
+Topics are those of a k-means clustering of hashed words over all texts. Tasks add up the vectors
+nearest to each centre, so only the centres meet on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,35 +34,79 @@ TOLERANCE = 0.005
 
 TOPICS = 8
 WORD_BITS = 10
-# The clustering is fitted on at most this many texts of at most this many bytes.
-SAMPLE_ROWS = 2000
-SAMPLE_TEXT_BYTES = 1 << 16
+# Texts whose vectors are held at once, and the unit of their whole-number sums, which are the same
+# in any order.
+VECTOR_ROWS = 1024
+UNIT = 1 << 20
 
 
-def word_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A unit vector of hashed word counts (square roots) for each text, and its number of words."""
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each word."""
     data, offsets = flat(texts)
     starts, ends = runs(~SPACE[data])
-    text = owners(starts, offsets)
-    hashed = (segment_hashes(data, starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    counts = np.bincount(text << WORD_BITS | hashed, minlength=len(texts) << WORD_BITS).reshape(len(texts), -1)
+    return owners(starts, offsets), (segment_hashes(data, starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def unit_vectors(text: np.ndarray, hashed: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A unit vector of hashed word counts (square roots) for each of ``n`` texts, and its number of words."""
+    counts = np.bincount(text << WORD_BITS | hashed, minlength=n << WORD_BITS).reshape(n, -1)
     vectors = np.sqrt(counts, dtype=np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), counts.sum(1)
 
 
+def word_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return unit_vectors(*hashed_words(texts), len(texts))
+
+
+def packed_vectors(packed: list[bytes]) -> np.ndarray:
+    """The unit vectors of texts given as their words' hashes, 16 bits each."""
+    text = np.repeat(np.arange(len(packed)), [len(x) // 2 for x in packed])
+    return unit_vectors(text, np.frombuffer(b"".join(packed), np.uint16).astype(np.int64), len(packed))[0]
+
+
 def fit_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
-    """Centres of ``topics`` clusters; one centre at zero if there is no text with words."""
-    rows = docs.select(F.col(f"`{text}`").alias("text")).where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
-    rows = rows.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_ROWS).toArrow()["text"].combine_chunks()
-    parts = [word_vectors(part)[0] for part in text_slices(rows)]
-    vectors = np.concatenate(parts) if parts else np.zeros((1, 1 << WORD_BITS), np.float32)
-    centres = vectors[:: max(1, len(vectors) // topics)][:topics].copy()
+    """Centres of ``topics`` clusters over all texts, copies included; one centre at zero if there is
+    no text with words. The first centres are different texts."""
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in text_slices(texts):
+            owner, hashed = hashed_words(part)
+            at = np.searchsorted(owner, np.arange(len(part) + 1))
+            out += [hashed[a:b].astype(np.uint16).tobytes() for a, b in zip(at, at[1:])]
+        return pa.array(out, pa.binary())
+
+    path = scratch_path(docs.sparkSession, "topics")
+    docs.select(pack(F.col(f"`{text}`")).alias("words")).write.parquet(path)
+    words = docs.sparkSession.read.parquet(path).where(F.octet_length("words") > 0)
+    first = words.groupBy(F.xxhash64("words").alias("hash")).agg(F.min("words").alias("words")).orderBy("hash").limit(topics).collect()
+    if not first:
+        return np.zeros((1, 1 << WORD_BITS), np.float32)
+    centres = packed_vectors([bytes(x.words) for x in first])
+
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(1)
-        for i in range(len(centres)):
-            if (nearest == i).any():
-                mean = vectors[nearest == i].mean(0)
-                centres[i] = mean / max(np.linalg.norm(mean), 1e-9)
+        def add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                for i in range(0, len(batch), VECTOR_ROWS):
+                    vectors = packed_vectors(batch["words"].slice(i, VECTOR_ROWS).to_pylist())
+                    nearest = (vectors @ centres.T).argmax(1)
+                    whole = np.rint(vectors * UNIT).astype(np.int64)
+                    for k in np.unique(nearest):
+                        total[k] += whole[nearest == k].sum(0)
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_pydict({"at": at, "total": total.ravel()[at]})
+
+        sums = words.mapInArrow(add_up, "at long, total long").groupBy("at").agg(F.sum("total").alias("total")).toArrow()
+        total = np.zeros(centres.size)
+        total[sums["at"].to_numpy()] = sums["total"].to_numpy()
+        total = total.reshape(centres.shape)
+        length = np.linalg.norm(total, axis=1, keepdims=True)
+        moved = np.where(length > 0, total / np.maximum(length, 1), centres).astype(np.float32)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 
