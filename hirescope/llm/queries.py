@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, html_text, language, mixing, near_duplicates, quality, repeated_text, secrets, token_files, warc
+from . import decontamination, html_text, language, mixing, near_duplicates, packing, quality, repeated_text, secrets, token_files, warc
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -99,3 +99,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(span_list(patterns), 256).alias("base_sha256"), span_list(F.col("s")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into sequences that hold the sources by their shares: a row for each piece
+    of a document, with its place in the document and in its sequence."""
+    return packing.pack(read(spark, folder, "documents").select("doc_id", "text", "source")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
