@@ -37,6 +37,7 @@ GRAIN = 256
 QUEUES = 256
 # A task holds one block of this many tokens at most.
 BLOCK_TOKENS = 1 << 26
+BROADCAST_STARTS = 200_000
 
 
 @functools.lru_cache(1)
@@ -153,10 +154,10 @@ def token_queues(docs: DataFrame, queues: list[str | None], folder: str, definit
 
 
 def pack(docs: DataFrame, weights: dict[str | None, float] | None = None, doc_id: str = "doc_id", text: str = "text",
-         source: str = "source", tokenizer: str | None = None, sequence: int = SEQUENCE, grain: int = GRAIN) -> DataFrame:
+         source: str = "source", tokenizer: str | None = None, sequence: int = SEQUENCE, grain: int = GRAIN, with_ids: bool = True) -> DataFrame:
     """The pieces that fill the sequences: ``sequence_id`` and ``offset`` there, ``doc_id``, ``start``
     (tokens of the document before the piece), ``length``, ``doc_tokens``, ``ids_crc32`` (of the ids as
-    little-endian unsigned 32-bit integers) and ``ids``.
+    little-endian unsigned 32-bit integers) and, unless left out, the ``ids``.
 
     ``weights`` are the sources' target shares of each sequence, by default their shares of all
     tokens, so that all queues end together. A source without a weight gets 0: it follows when the
@@ -172,9 +173,10 @@ def pack(docs: DataFrame, weights: dict[str | None, float] | None = None, doc_id
     rows = token_queues(docs, names, scratch_path(spark, "packing"), definition, doc_id, text, source)
 
     parts = rows.groupBy("queue", "part").agg(F.sum("n").alias("tokens"), F.max(F.octet_length("ids") / F.col("n")).cast("int").alias("width"))
-    totals, width = np.zeros(len(names) + 1, np.int64), 2
-    for r in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens"), F.max("width").alias("width")).collect():
+    totals, width, listed = np.zeros(len(names) + 1, np.int64), 2, 0
+    for r in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens"), F.max("width").alias("width"), F.count("*").alias("parts")).collect():
         totals[r["queue"]], width = r["tokens"], r["width"]
+        listed += r["parts"]
     share = totals.astype(float) if weights is None else np.array([float(weights.get(s, 0)) for s in names] + [0.0])
     # Queues without a weight come last, but they come.
     share = np.where(share > 0, share, 1e-12 * max(share.max(), 1) * (totals > 0))
@@ -218,9 +220,11 @@ def pack(docs: DataFrame, weights: dict[str | None, float] | None = None, doc_id
 
         def batch_of(out: list[tuple]) -> pa.RecordBatch:
             columns = dict(zip(("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids_crc32"), map(list, zip(*out))))
-            offsets = np.concatenate(([0], np.cumsum(columns["length"]))).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.concatenate([x[-1] for x in out]).astype(np.int32))
-            return pa.RecordBatch.from_pydict(columns | {"doc_id": pa.array(columns["doc_id"], doc_type), "ids": ids})
+            columns["doc_id"] = pa.array(columns["doc_id"], doc_type)
+            if with_ids:
+                offsets = np.concatenate(([0], np.cumsum(columns["length"]))).astype(np.int32)
+                columns["ids"] = pa.ListArray.from_arrays(offsets, np.concatenate([x[-1] for x in out]).astype(np.int32))
+            return pa.RecordBatch.from_pydict(columns)
 
         doc_type = pa.null()
         current, queues = None, {}
@@ -238,13 +242,15 @@ def pack(docs: DataFrame, weights: dict[str | None, float] | None = None, doc_id
 
     by_part = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("queue", "part", F.coalesce(F.sum("tokens").over(by_part), F.lit(0)).alias("first"))
+    # A few bytes for each queue and part; beyond that Spark joins them by a shuffle.
+    starts = F.broadcast(starts) if listed <= BROADCAST_STARTS else starts
     placed = rows.join(starts, ["queue", "part"]).withColumn("at", F.col("first") + F.col("before"))
     cut = placed.withColumn("cut", F.explode(cuts("queue", "at", "n"))).select(
         "cut.block", "queue", "at", "doc_id", "cut.begin", F.col("n").alias("doc_tokens"),
         F.substring("ids", F.col("cut.begin").cast("int") * width + 1, (F.col("cut.end") - F.col("cut.begin")).cast("int") * width).alias("ids"))
     kind = dict(rows.dtypes)["doc_id"]
     return cut.repartition(len(first), "block").sortWithinPartitions("block", "queue", "at").mapInArrow(
-        fill_blocks, f"sequence_id long, offset long, doc_id {kind}, start long, length long, doc_tokens long, ids_crc32 long, ids array<int>")
+        fill_blocks, f"sequence_id long, offset long, doc_id {kind}, start long, length long, doc_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -104,5 +104,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences that hold the sources by their shares: a row for each piece
     of a document, with its place in the document and in its sequence."""
-    return packing.pack(read(spark, folder, "documents").select("doc_id", "text", "source")).select(
+    return packing.pack(read(spark, folder, "documents"), with_ids=False).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -49,29 +49,27 @@ class WordEncoder:
         """Encodes lower-case words of Latin letters."""
         for i in range(0, len(words), 10_000):
             part = words[i : i + 10_000]
-            lines = "\n".join(part).encode().decode("latin-1").translate(HIDDEN)
+            lines = "\n".join(part)
+            lines = lines.replace("\n", HIDDEN[10]) if lines.isascii() else lines.encode().decode("latin-1").translate(HIDDEN)
             ids = np.array(self.words.encode_batch_fast([lines], add_special_tokens=False)[0].ids, self.kind)
             data, ends = ids.tobytes(), ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
-            for word, begin, end in zip(part, [0, *ends[:-1]], ends, strict=True):
-                self.known[word] = data[begin:end]
+            self.known.update({w: data[i:j] for w, i, j in zip(part, [0, *ends[:-1]], ends, strict=True)})
 
     def _learn(self, words: set[str]) -> list[str]:
         """Encodes the unknown words and returns them."""
         new = words.difference(self.known)
-        stems, plain, other = {}, set(), []
-        for word in new:
-            stem = (word[:-1] if word[-1] in ".," else word).lower()
-            if stem.isalpha() and (stem.isascii() or max(stem) < FIRST_OTHER_LETTER):
-                stems[word] = stem
-                plain.add(stem)
-            else:
-                other.append(word)
-        self._letters(list(plain.difference(self.known)))
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.marks.get(word[-1], b"")
+        ended = [w for w in new if w[-1] in ".,"]
+        lower = {w: w.lower() for w in new.difference(ended).union([w[:-1] for w in ended]) if w.isalpha()}
+        latin = {w: s for w, s in lower.items() if s.isascii() or s.isalpha() and max(s) < FIRST_OTHER_LETTER}
+        stems = sorted(set(latin.values()).difference(self.known), key=str.isascii)
+        self._letters(stems)
+        known = self.known
+        known.update({w: known[s] for w, s in latin.items()})
+        known.update({w: known[w[:-1]] + self.marks[w[-1]] for w in ended if w[:-1] in latin})
+        other = list(new.difference(known))
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [*new, *plain]
+            known[word] = np.array(found.ids, self.kind).tobytes()
+        return [*new, *stems, *latin]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         odd = {t for t in texts if any(c in t for c in SPLIT_BUT_KEPT) or any(s in t for s in self.special)}
