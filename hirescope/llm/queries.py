@@ -77,12 +77,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is passages found elsewhere too, and the digest of the rest."""
+    """How much of each document is passages found elsewhere too, and the rest with its digest. Half
+    characters at the ends of removed passages are shown as U+FFFD in ``text``."""
     found = repeated_text.without_repeats(read(spark, folder, "documents").select("doc_id", "text"), "r")
     removed = F.aggregate("r.removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
     return found.select(
         "doc_id", "r.n_bytes", removed.alias("n_removed"), F.size("r.removed").cast("long").alias("n_spans"),
-        F.sha2("r.kept", 256).alias("kept_sha256"))
+        F.sha2("r.kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("r.kept").cast("string")).alias("text"))
 
 
 def span_list(spans: Column) -> Column:

@@ -40,7 +40,7 @@ CACHED_WORDS = 800_000
 DOCUMENTS_PER_READ = 8192
 
 # Every character that Unicode counts as white space.
-SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 OTHER_SPACES = SPACES.replace(" ", "").replace("\n", "")
 
@@ -72,7 +72,7 @@ class Encoder:
         from tokenizers.pre_tokenizers import Split
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.kind = f"<u{self.width}"
         self.end = np.array([END_OF_TEXT], self.kind).tobytes()
@@ -118,7 +118,12 @@ class Encoder:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.kind).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, with the end id."""
+        """The ids of each text, with the end id. The names of special tokens are those tokens."""
+        marked = {t for t in texts if any(name in t for name in self.special)}
+        if marked:
+            whole = {t: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind).tobytes() + self.end for t in marked}
+            rest = iter(self.encode([t for t in texts if t not in marked]))
+            return [whole[t] if t in marked else next(rest) for t in texts]
         split = [f"\n{t}".replace("\n", " \n").split(" ")[1:] if is_plain(t) else None for t in texts]
         words = set(chain.from_iterable(filter(None, split)))
         chunks = {t: CHUNK.findall(t) for t, plain in zip(texts, split) if plain is None}
