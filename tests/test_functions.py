@@ -100,13 +100,14 @@ def test_filter_max_length_drops_long_rows(spark):
 
 
 def test_whole_numbers_through_decimal(spark):
-    df = spark.createDataFrame([("12",), ("12.0",), ("2.5",), (" 7 ",)], "a string")
+    df = spark.createDataFrame([("12",), ("12.0",), (" 7 ",)], "a string")
     got = cast_columns(df, TABLES["job_skills"].raw_struct[:1]).collect()
-    assert [r.job_id for r in got] == [12, 12, 3, 7]
+    assert [r.job_id for r in got] == [12, 12, 7]
 
 
-def test_bad_number_fails(spark):
-    df = spark.createDataFrame([("abc",)], "a string")
+@pytest.mark.parametrize("text", ["abc", "2.5"])
+def test_bad_number_fails(spark, text):
+    df = spark.createDataFrame([(text,)], "a string")
     with pytest.raises(Exception):
         cast_columns(df, TABLES["job_skills"].raw_struct[:1]).collect()
 
