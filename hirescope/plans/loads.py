@@ -120,24 +120,37 @@ def load_job_industries(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_benefits(raw: DataFrame) -> DataFrame:
+    return require_not_null(raw, "job_id").select("job_id", "inferred", trim_spaces("type").alias("type"))
+
+
+def clean_employee_counts(raw: DataFrame) -> DataFrame:
+    return require_not_null(raw, "company_id").select(*EMPLOYEE_COUNTS.names)
+
+
+def clean_job_skills(raw: DataFrame) -> DataFrame:
+    return require_not_null(raw, ["job_id", "skill_abr"]).select("job_id", trim_spaces("skill_abr").alias("skill_abr"))
+
+
+# The tables whose rows are stored only with their parent, and how their rows are cleaned.
+CLEAN_CHILDREN = {"benefits": clean_benefits, "job_skills": clean_job_skills, "employee_counts": clean_employee_counts}
+
+
 def load_benefits(raw: DataFrame, postings: DataFrame) -> DataFrame:
     """Curated benefits: rows whose job_id is among ``postings``; type trimmed."""
-    kept = keep_with_parent(require_not_null(raw, "job_id"), postings, "job_id")
-    return kept.select("job_id", "inferred", trim_spaces("type").alias("type"))
+    return keep_with_parent(clean_benefits(raw), postings, "job_id")
 
 
 def load_employee_counts(raw: DataFrame, companies: DataFrame) -> DataFrame:
     """Curated employee counts: snapshots whose company_id is among ``companies``; values and
     the epoch of ``time_recorded`` unchanged."""
-    kept = keep_with_parent(require_not_null(raw, "company_id"), companies, "company_id")
-    return kept.select(*EMPLOYEE_COUNTS.names)
+    return keep_with_parent(clean_employee_counts(raw), companies, "company_id")
 
 
 def load_job_skills(raw: DataFrame, postings: DataFrame) -> DataFrame:
     """Curated job skills: both fields present and the job among ``postings``; code trimmed,
     case kept."""
-    kept = keep_with_parent(require_not_null(raw, ["job_id", "skill_abr"]), postings, "job_id")
-    return kept.select("job_id", trim_spaces("skill_abr").alias("skill_abr"))
+    return keep_with_parent(clean_job_skills(raw), postings, "job_id")
 
 
 def posting_keys(raw_postings: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from hirescope.operators.relational import drop_with_parent
 from hirescope.plans import loads, reports
 from hirescope.plans.audits import check_columns
 from hirescope.plans.loads import SPECIALITY_TOKEN_LIMIT
+from hirescope.plans.releases import StoredTable, database_tables, publish_tables
 from hirescope.plans.tables import new_version_path, publish, replace_table, write_version
 from hirescope.schemas import TABLES
 
@@ -64,8 +65,7 @@ def _check_and_publish(spark: SparkSession, database: str, paths: dict[str, str]
     if broken:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in broken)
         raise RefreshFailed(f"declared rules broken, nothing published: {detail}")
-    for name, path in paths.items():
-        publish(spark, database, name, path)
+    publish_tables(spark, database, {n: StoredTable(TABLES[n].struct, (p,)) for n, p in paths.items()})
     counts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
         for n, p in paths.items()
@@ -92,8 +92,8 @@ def refresh_all(
 
 
 def curated(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The published curated tables of ``database``."""
-    return {name: spark.table(f"`{database}`.`{name}`") for name in TABLES}
+    """The published curated tables of ``database``, all of one refresh."""
+    return database_tables(spark, database)
 
 
 def dashboard_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

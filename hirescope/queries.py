@@ -7,9 +7,12 @@ DataFrames and can be reused on any source.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.plans import (
+    archive,
     audits,
     companies,
     graphs,
@@ -18,6 +21,7 @@ from hirescope.plans import (
     ml,
     pipeline,
     postings,
+    releases,
     reports,
     similarity,
     skills,
@@ -359,11 +363,19 @@ def refresh_with_quarantine(
 def insert_columns(spark: SparkSession, folder: str, database: str = DATABASE + "_appends") -> DataFrame:
     """Reset the stored postings table, then append the loaded postings naming every column
     except the two flags, which are therefore NULL."""
-    tables.replace_tables(spark, database, ["job_postings"])
+    releases.replace_tables(spark, database, tables=["job_postings"])
     cols = [c for c in JOB_POSTINGS.names if c not in ("remote_allowed", "sponsored")]
     return tables.insert_columns(spark, load_job_postings(spark, folder), database, "job_postings", cols)
 
 
+def archive_expired_postings(
+    spark: SparkSession, folder: str, database: str = DATABASE + "_archive", as_of: datetime = datetime(2024, 5, 1)
+) -> DataFrame:
+    """Refresh ``database``, then move the jobs that expired before ``as_of`` to its archives."""
+    refresh_all(spark, folder, database)
+    return archive.archive_expired_postings(spark, database, as_of)
+
+
 # ---- similarity and graphs
 
 
