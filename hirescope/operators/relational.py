@@ -55,24 +55,6 @@ def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*out)
 
 
-def extract_json_fields(df: DataFrame, column: str, fields: T.StructType) -> DataFrame:
-    """Pull top-level fields out of a struct or variant column, empty text becoming NULL."""
-    dtype = df.schema[column].dataType
-    out = []
-    for fld in fields.fields:
-        if isinstance(dtype, T.VariantType):
-            v = F.variant_get(F.col(column), "$." + fld.name, "string")
-        else:
-            v = F.col(column).getField(fld.name).cast("string")
-        v = F.nullif(v, F.lit(""))
-        if isinstance(fld.dataType, T.LongType):
-            v = whole_number(v)
-        elif not isinstance(fld.dataType, T.StringType):
-            v = v.cast(fld.dataType)
-        out.append(v.alias(fld.name))
-    return df.select(*out)
-
-
 def split_to_rows(df: DataFrame, column: str, separator: str = ",") -> DataFrame:
     """One row per trimmed token of ``column``; empty tokens stay, a NULL list gives no row."""
     tokens = F.transform(F.split(F.col(column), re.escape(separator), -1), trim_spaces)

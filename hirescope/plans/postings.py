@@ -174,6 +174,21 @@ def expired_open_postings(current: DataFrame, as_of: datetime = DEFAULT_AS_OF) -
     )
 
 
+def open_postings_by_day(current: DataFrame) -> DataFrame:
+    """For each UTC day on which a posting opens or ends, how many do, and how many are open at its end.
+
+    A posting ends when it is closed or expires, whichever comes first, or never. Postings that end no
+    later than they open are left out. Openings and endings are added up by day before the running
+    total, so its single partition holds a row for each day, not for each posting."""
+    ends = F.least("closed_time", "expiry")
+    spans = current.where(F.col("listed_time").isNotNull() & (ends.isNull() | (ends > F.col("listed_time"))))
+    change = lambda at, opened: F.struct(F.to_date(at).alias("day"), F.lit(opened).alias("opened"), F.lit(1 - opened).alias("ended"))
+    changes = spans.select(F.explode(F.array(change(F.col("listed_time"), 1), change(ends, 0))).alias("c")).select("c.*").where("day is not null")
+    days = changes.groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("ended").alias("ended"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("open_postings", F.sum(F.col("opened") - F.col("ended")).over(so_far))
+
+
 def reposted_postings(current: DataFrame) -> DataFrame:
     """Per company name: current postings, how many were relisted after their first listing,
     and the mean days between first and latest listing of those."""
@@ -401,3 +416,14 @@ WITH named AS (
 SELECT company_name, CAST(count(*) AS BIGINT) AS postings FROM named
 GROUP BY company_name HAVING count(*) >= 0.01 * (SELECT count(*) FROM named)
 """
+
+OPEN_POSTINGS_BY_DAY_SQL = with_current(
+    """
+, spans AS (
+  SELECT CAST(listed_time AS DATE) AS first_day, CAST(least(closed_time, expiry) AS DATE) AS last_day FROM current_postings
+  WHERE least(closed_time, expiry) IS NULL OR least(closed_time, expiry) > listed_time
+), days AS (SELECT first_day AS day FROM spans UNION SELECT last_day FROM spans WHERE last_day IS NOT NULL)
+SELECT day, (SELECT count(*) FROM spans WHERE first_day = day) AS opened, (SELECT count(*) FROM spans WHERE last_day = day) AS ended,
+       (SELECT count(*) FROM spans WHERE first_day <= day AND (last_day IS NULL OR last_day > day)) AS open_postings
+FROM days
+""")

@@ -17,6 +17,7 @@ from hirescope.plans import (
     companies,
     graphs,
     industries,
+    links,
     loads,
     ml,
     pipeline,
@@ -154,6 +155,10 @@ def expired_open_postings(spark: SparkSession, folder: str) -> DataFrame:
     return postings.expired_open_postings(_current(spark, folder, cols))
 
 
+def open_postings_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return postings.open_postings_by_day(_current(spark, folder, ["listed_time", "closed_time", "expiry"]))
+
+
 def reposted_postings(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["company_name", "original_listed_time", "listed_time"]
     return postings.reposted_postings(_current(spark, folder, cols))
@@ -336,6 +341,18 @@ def load_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.load_row_reconciliation(raw, loads.load_all(raw))
 
 
+# ---- links
+
+
+def link_postings_to_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return links.link_postings_to_companies(_current(spark, folder, ["company_name"]), read_raw(spark, folder, "companies"))
+
+
+def industry_code_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return links.industry_code_names(link_postings_to_companies(spark, folder), t["job_industries"], t["company_industries"])
+
+
 # ---- stored tables and end-to-end jobs
 
 DATABASE = "hirescope"

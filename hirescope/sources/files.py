@@ -2,7 +2,7 @@
 staging relations with declared schemas.
 
 CSV fields bind by position and JSON fields by name; nothing is inferred. Malformed input fails
-the read (``FAILFAST``) instead of turning into NULLs. A multi-line CSV or a JSON array file is
+the read instead of turning into NULLs. A multi-line CSV or a JSON array file is
 read by one task per file, so a large input should arrive as many files (a folder or glob is
 accepted wherever a path is); ``multi_line=False`` reads single-line CSV and JSON Lines, which
 Spark splits across tasks.
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from hirescope.functions.text import whole_number
 from hirescope.functions.time import epoch_to_timestamp
 from hirescope.schemas import TABLES, TableSpec
+from hirescope.sources.records import json_fields, json_records
 
 
 def list_source_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -73,16 +74,12 @@ def scan_json_array(spark: SparkSession, path: str, spec: TableSpec, multi_line:
 
     One row per array element; fields bind by name to the declared fields; a missing field,
     JSON null and the empty string are all NULL; other strings keep their spaces. A byte-order
-    mark is skipped; invalid UTF-8 and numbers with leading zeros fail the read. An object that
-    repeats a key keeps its last value.
+    mark is skipped; invalid UTF-8, numbers with leading zeros and an object that repeats a key fail
+    the read. Without ``multi_line`` each line holds an object, as in JSON Lines.
     """
-    strings = T.StructType([T.StructField(f.name, T.StringType()) for f in spec.raw_fields])
-    df = (
-        spark.read.schema(strings)
-        .options(multiLine=multi_line, mode="FAILFAST", allowNumericLeadingZeros=False)
-        .json(path)
-    )
-    return df.select(*[_typed(F.col(f.name), f.dtype).alias(f.name) for f in spec.raw_fields])
+    records = json_records(spark, path) if multi_line else spark.read.text(path).select(F.col("value").alias("text")).where("trim(text) != ''")
+    fields = records.select(json_fields(F.col("text"), spec, strict=True).alias("f"))
+    return fields.select(*[_typed(F.col(f"f.{f.name}"), f.dtype).alias(f.name) for f in spec.raw_fields])
 
 
 def source_file(uri: str, table: str) -> str:

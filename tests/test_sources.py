@@ -3,10 +3,13 @@ All files are written by the tests themselves."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
+from hirescope.plans.releases import read_release
+from hirescope.plans.validation import validate_source_files
 from hirescope.schemas import BENEFITS, COMPANIES, EMPLOYEE_COUNTS, JOB_SKILLS
 from hirescope.sources.files import list_source_files, scan_csv, scan_json_array, staging_views
 
@@ -88,3 +91,41 @@ def test_whole_number_columns_reject_fractions(spark, tmp_path, text):
         scan_csv(spark, str(tmp_path / "counts.csv"), EMPLOYEE_COUNTS).collect()
     (tmp_path / "counts.csv").write_text("company_id,employee_count,follower_count,time_recorded\n1,12.0,,3\n")
     assert [tuple(r) for r in scan_csv(spark, str(tmp_path / "counts.csv"), EMPLOYEE_COUNTS).collect()] == [(1, 12, None, 3)]
+
+
+@pytest.mark.parametrize("body", ['[{"company_id": 1, "company_id": 2}]', '[{"company_id": 1} {"company_id": 2}]', '[{"company_id": 1}', '{"company_id": 1}', "[1]", "[{"])
+def test_json_that_is_no_array_of_objects_with_single_keys_fails(spark, tmp_path, body):
+    p = write(str(tmp_path / "c.json"), body.encode())
+    with pytest.raises(Exception):
+        scan_json_array(spark, p, COMPANIES).collect()
+
+
+def test_json_elements_are_cut_outside_strings(spark, tmp_path):
+    names = ['a}, {"b', 'quote " and \\ end\\', "{", "}}", "", "é}"]
+    objects = [{"company_id": i, "name": n, "extra": {"deep": [{"x": "}"}]}} for i, n in enumerate(names)]
+    p = write(str(tmp_path / "c" / "1.json"), json.dumps(objects, indent=1).encode())
+    write(str(tmp_path / "c" / "2.json"), json.dumps(objects, ensure_ascii=False).encode())
+    write(str(tmp_path / "c" / "3.json"), b" [ ] ")
+    rows = scan_json_array(spark, os.path.dirname(p), COMPANIES).collect()
+    assert sorted((r.company_id, r.name) for r in rows) == sorted((i, n or None) for i, n in enumerate(names) for _ in "12")
+
+
+def test_bad_records_are_set_aside_and_reading_goes_on(spark, tmp_path):
+    """The damaged records are made up for the test."""
+    root, store = tmp_path / "in", str(tmp_path / "store")
+    for name in ("job_postings", "benefits", "employee_counts"):
+        write(str(root / f"{name}.csv"), b"header\n")
+    write(str(root / "job_skills.csv"), b'a,b\n1,"IT\n""x"""\n2\n3,SA,more\nx4,SA\n5.5,SA\n,\n6.0,SA\n')
+    for name in ("company_industries", "company_specialities", "job_industries"):
+        write(str(root / f"{name}.json"), b"[]")
+    bad = [b'{"company_id": 1, "company_id": 1}', b'{"company_id": "7x"}', b'{"company_id": 01}', b'{"name": "\xff"}']
+    write(str(root / "companies.json"), b"[" + b",".join([b'{"company_id": 1, "name": "A"}', *bad, b'{"company_id": "2", "name": ""}']) + b"]")
+    found = {r.source: tuple(r)[1:] for r in validate_source_files(spark, str(root), store).collect()}
+    assert found.pop("job_skills") == (3, 2, 2) and found.pop("companies") == (2, 3, 1)
+    assert set(found.values()) == {(0, 0, 0)} and len(found) == 6
+    tables = read_release(spark, store)
+    assert sorted(tuple(r) for r in tables["staged_job_skills"].fillna(0).fillna("").collect()) == [(0, ""), (1, 'IT\n"x"'), (6, "SA")]
+    assert sorted((r.company_id, r.name) for r in tables["staged_companies"].collect()) == [(1, "A"), (2, None)]
+    refused = {(r.source, r.reason, r.text) for r in tables["refused_records"].where("source = 'job_skills'").collect()}
+    assert refused == {("job_skills", "bad_shape", "2"), ("job_skills", "bad_shape", "3,SA,more"), ("job_skills", "bad_value", "x4,SA"), ("job_skills", "bad_value", "5.5,SA")}
+    assert bad[0].decode() in {r.text for r in tables["refused_records"].collect()}
