@@ -32,9 +32,10 @@ from .text_arrays import flat, mix, owners, runs, segment_hashes, text_slices, w
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-# Leaders of a band in each turn, and turns before the exact search. They change its cost only.
-LEADERS = 2
-TURNS = 2
+# Leaders of a band, which its nodes are compared with before the exact search. They change its cost only.
+LEADERS = 4
+# Each gram of a bag flips one of so many bits, in words of 64.
+SKETCH_WORDS = 16
 # Shingles are ordered by how often their hash range occurs.
 RANGE_BITS = 20
 # Nodes with the same rare shingle are compared in blocks of about this many.
@@ -104,8 +105,8 @@ def signatures(text: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: in
 
 
 def sketch(texts: pa.Array) -> pa.Array:
-    """For each text the ``node`` that stands for its bag, the bag's ``size``, its ``bands`` and the
-    ``grams``: 32-bit shingle hashes, each with its occurrence mixed in, sorted."""
+    """For each text the ``node`` that stands for its bag, the bag's ``size``, its ``bands``, the
+    ``grams``: 32-bit shingle hashes, each with its occurrence mixed in, sorted, and their ``bits``."""
     n = len(texts)
     text, shingles, counts = bags(texts)
     points = signatures(text, shingles, counts, n, BANDS * ROWS).view(np.uint64).reshape(n * BANDS, ROWS)
@@ -118,15 +119,18 @@ def sketch(texts: pa.Array) -> pa.Array:
     offsets = np.searchsorted(text[each], np.arange(n + 1))
     grams = grams[np.lexsort((grams, text[each]))]
     sizes = np.diff(offsets)
+    flips = text[each] * (64 * SKETCH_WORDS) + (grams % np.uint32(64 * SKETCH_WORDS)).astype(np.int64)
+    bits = np.packbits((np.bincount(flips, minlength=n * 64 * SKETCH_WORDS) & 1).astype(np.uint8)).view(np.int64)
     node = np.zeros(n, np.uint64)
     full = sizes > 0
     if full.any():
         node[full] = mix(np.add.reduceat(mix(shingles * GOLDEN + counts.astype(np.uint64)), np.searchsorted(text, np.flatnonzero(full))))
     empty = pa.array(~full)
     bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64)))
+    bits = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(bits))
     grams = pa.array([grams[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
     return pa.StructArray.from_arrays(
-        [pa.array(node.view(np.int64), mask=~full), pa.array(sizes.astype(np.int64)), bands, grams], ["node", "size", "bands", "grams"])
+        [pa.array(node.view(np.int64), mask=~full), pa.array(sizes.astype(np.int64)), bands, grams, bits], ["node", "size", "bands", "grams", "bits"])
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -148,13 +152,13 @@ def linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(compare("grams_a", "grams_b") >= SIMILARITY).select(*pairs.columns)
 
 
-def leader_pairs(members: DataFrame, turn: int) -> DataFrame:
+def leader_pairs(members: DataFrame) -> DataFrame:
     """For each (band, node, size, class) member a few pairs of nodes of different classes: ``a``,
     ``class_a``, ``b``, ``class_b``.
 
-    Each band of several classes has LEADERS leaders, other ones in each turn. A node is paired, for
-    each of these ranks, with the leader that most of its bands share."""
-    rank = lambda i: F.xxhash64(F.lit(turn * LEADERS + i), "node")
+    Each band of several classes has LEADERS leaders. A node is paired, for each of these ranks, with
+    the leader that most of its bands share."""
+    rank = lambda i: F.xxhash64(F.lit(i), "node")
     lead = members.groupBy("band").agg(
         F.min("class").alias("low"), F.max("class").alias("high"),
         *[F.min_by(F.struct("node", "size", "class"), rank(i)).alias(f"lead{i}") for i in range(LEADERS)])
@@ -189,7 +193,7 @@ def range_counts(nodes: DataFrame) -> np.ndarray:
 
 
 def rare_grams(nodes: DataFrame) -> DataFrame:
-    """(node, size, class, gram, left) of the rarest grams of each node, as many as it takes for two
+    """(node, size, class, bits, gram, left) of the rarest grams of each node, as many as it takes for two
     similar nodes to share one. ``left`` counts the node's grams from this one on, in order of
     rarity. Grams that no other node can have are left out."""
     counts = nodes.sparkSession.sparkContext.broadcast(range_counts(nodes))
@@ -210,13 +214,16 @@ def rare_grams(nodes: DataFrame) -> DataFrame:
         found = pa.StructArray.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.concatenate(left))], ["gram", "left"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
 
-    return nodes.select("node", "size", "class", F.explode(rarest("grams")).alias("g")).select("node", "size", "class", "g.*")
+    return nodes.select("node", "size", "class", "bits", F.explode(rarest("grams")).alias("g")).select("node", "size", "class", "bits", "g.*")
 
 
 def rare_pairs(nodes: DataFrame) -> DataFrame:
-    """All pairs of ``nodes`` (node, size, class, grams) of different classes that may be similar,
+    """All pairs of ``nodes`` (node, size, class, grams, bits) of different classes that may be similar,
     as ``leader_pairs`` gives them.
 
+    Grams that only one of two bags has flip a bit of one only, so bags differ in at least as many grams
+    as bits. This tells most pairs apart that share a gram but are not similar, and never others.
+
     Of two nodes of different classes one at least is not of the class that most nodes with their
     shared gram have. Only such nodes look for others, so a large class is never paired with itself."""
     rare = rare_grams(nodes).checkpoint()
@@ -225,22 +232,24 @@ def rare_pairs(nodes: DataFrame) -> DataFrame:
     by_gram = by_gram.where("classes > 1").select("gram", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     rare = rare.join(by_gram, "gram").checkpoint()
     one = rare.where("class != main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    one = one.select("gram", "block", F.struct("node", "class").alias("one"), F.col("size").alias("one_size"), F.col("left").alias("one_left"))
-    other = rare.select("gram", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.struct("node", "class").alias("other"), "size", "left")
+    one = one.select("gram", "block", F.struct("node", "class").alias("one"), F.col("size").alias("one_size"), F.col("left").alias("one_left"), F.col("bits").alias("one_bits"))
+    other = rare.select("gram", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.struct("node", "class").alias("other"), "size", "left", "bits")
     # Similar nodes share so many grams that the first shared one has at least as many from it on.
     shared = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("one_size")) - 1e-6
     pairs = one.join(other, ["gram", "block"]).where(F.col("one.class") != F.col("other.class")).where(F.least("left", "one_left") >= shared)
+    different = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("one_bits")[i])) for i in range(SKETCH_WORDS))
+    pairs = pairs.where(different <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("one_size")) + 1e-6)
     pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
     return pairs.select(
         F.col("a.node").alias("a"), F.col("a.class").alias("class_a"), F.col("b.node").alias("b"), F.col("b.class").alias("class_b"))
 
 
 def similar_nodes(rows: DataFrame) -> DataFrame:
-    """(node, component) of the nodes that share a band, from (node, size, bands, grams)."""
+    """(node, component) of the nodes that share a band, from (node, size, bands, grams, bits)."""
     in_bands = rows.select(F.explode("bands").alias("band"), "node", "size")
     shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = in_bands.join(shared.select("band"), "band").distinct().checkpoint()
-    nodes = rows.select("node", "size", "grams").join(members.select("node").distinct(), "node", "left_semi")
+    nodes = rows.select("node", "size", "grams", "bits").join(members.select("node").distinct(), "node", "left_semi")
     nodes = nodes.dropDuplicates(["node"]).checkpoint()
 
     def merged(classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -251,10 +260,8 @@ def similar_nodes(rows: DataFrame) -> DataFrame:
         return classes.join(found, "class", "left").select("node", F.coalesce("component", "class").alias("class")).checkpoint()
 
     classes = nodes.select("node", F.col("node").alias("class"))
-    classed = members.withColumn("class", F.col("node"))
-    for turn in range(TURNS):
-        classes = merged(classes, leader_pairs(classed, turn))
-        classed = members.join(classes, "node")
+    classes = merged(classes, leader_pairs(members.withColumn("class", F.col("node"))))
+    classed = members.join(classes, "node")
     mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     open_ = classed.join(mixed.select("band"), "band").select("node", "class").distinct()
     classes = merged(classes, rare_pairs(nodes.join(open_, "node").checkpoint()))
@@ -270,7 +277,7 @@ def with_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     id. Repeated rows are members each; a class whose ids are all NULL has a NULL id."""
     spark = docs.sparkSession
 
-    @F.arrow_udf("node long, size long, bands array<long>, grams binary")
+    @F.arrow_udf("node long, size long, bands array<long>, grams binary, bits array<long>")
     def sketches(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sketch(part) for part in text_slices(texts)])
 
