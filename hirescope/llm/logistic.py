@@ -10,14 +10,13 @@ def sigmoid(x):
 
 
 def fit_sparse(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray, size: int,
+    starts: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray, size: int,
     epochs: int = 12, batch: int = 32, rate: float = 0.5, seed: int = 1,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by mini-batches with per-weight step sizes. The features are given as
-    (row, column, value) with rows ascending from 0; both classes weigh the same."""
+    """Weights and bias by mini-batches with per-weight step sizes. The features are given as columns
+    and values, row after row, with the place where each row starts; both classes weigh the same."""
     weights, bias = np.zeros(size), 0.0
     seen, seen_bias = np.full(size, 1e-8), 1e-8
-    starts = np.searchsorted(rows, np.arange(len(target) + 1))
     balance = np.where(target == 1, 0.5 / max(target.mean(), 1e-9), 0.5 / max(1 - target.mean(), 1e-9))
     order = np.random.default_rng(seed)
     for _ in range(epochs):

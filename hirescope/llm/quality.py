@@ -93,18 +93,20 @@ def counts(parts: Parts) -> list[np.ndarray]:
 
 
 def features(parts: Parts, bits: int = BITS) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(text, hashed feature) for each word, word pair and run of four bytes."""
+    """(text, hashed feature) for each word, word pair and run of four bytes, none of which reaches from
+    one text into the next."""
     shift = np.uint64(64 - bits)
     pairs = window_hashes(parts.hashes, 2)
     inside = parts.owner[: len(pairs)] == parts.owner[1:] if len(pairs) else np.zeros(0, bool)
     data = parts.data.astype(np.uint32)
     fours = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
     fours = (fours * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
-    text = np.repeat(np.arange(len(parts.offsets) - 1), np.diff(parts.offsets))[: len(fours)]
+    text = np.repeat(np.arange(len(parts.offsets) - 1), np.diff(parts.offsets))
+    within = text[: len(fours)] == text[3:] if len(text) > 3 else np.zeros(0, bool)
     return [
         (parts.owner, (parts.hashes >> shift).astype(np.int64)),
         (parts.owner[: len(pairs)][inside], (pairs[inside] >> shift).astype(np.int64)),
-        (text, fours),
+        (text[: len(fours)][within], fours[within]),
     ]
 
 
@@ -138,21 +140,25 @@ def fit(texts: list[str], good: np.ndarray) -> QualityModel | None:
     held = np.zeros(len(texts), bool)
     for kind in (0, 1):
         held[np.flatnonzero(good == kind)[::5]] = True
-    rows, columns, values, done = [], [], [], 0
+    columns, values, sizes = [], [], []
     chosen = pa.array([t for t, h in zip(texts, held) if not h], pa.large_string())
     for part in text_slices(chosen):
+        rows, found, weighed = [], [], []
         for text, feature in features(Parts.of(part)):
             # Equal features of a text are summed, each kind of n-gram weighing 1 in all.
             keys, n = np.unique(text.astype(np.int64) << BITS | feature.astype(np.int64), return_counts=True)
-            row = keys >> BITS
-            rows.append((row + done).astype(np.int32))
-            columns.append((keys & ((1 << BITS) - 1)).astype(np.int32))
-            values.append((n / np.bincount(text, minlength=len(part))[row]).astype(np.float32))
-        done += len(part)
-    rows = np.concatenate(rows)
-    order = np.argsort(rows, kind="stable")
-    rows, columns, values = rows[order], np.concatenate(columns)[order], np.concatenate(values)[order]
-    weights, bias = fit_sparse(rows, columns, values, good[~held], 1 << BITS)
+            rows.append(keys >> BITS)
+            found.append((keys & ((1 << BITS) - 1)).astype(np.int32))
+            weighed.append((n / np.bincount(text, minlength=len(part))[rows[-1]]).astype(np.float32))
+        row = np.concatenate(rows)
+        order = np.argsort(row, kind="stable")
+        columns.append(np.concatenate(found)[order])
+        values.append(np.concatenate(weighed)[order])
+        sizes.append(np.bincount(row, minlength=len(part)))
+    starts = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+    columns, values = np.concatenate(columns), np.concatenate(values)
+    weights, bias = fit_sparse(starts, columns, values, good[~held], 1 << BITS)
+    del columns, values
     model = QualityModel(weights.astype(np.float32), bias, 1.0, 0.0)
     rest = pa.array([t for t, h in zip(texts, held) if h], pa.large_string())
     scores = np.concatenate([model.score(Parts.of(part)) for part in text_slices(rest)])
