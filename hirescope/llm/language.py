@@ -44,7 +44,7 @@ HASH = np.uint64(0x9E3779B97F4A7C15)
 def letters() -> np.ndarray:
     """For each code point its lower-case letter's lowest 16 bits, or 32 if it is no letter."""
     table = np.full(0x110000, 32, np.uint64)
-    for i in (*range(65, 0xD800), *range(0xE000, 0x32000)):
+    for i in (*range(65, 0xD800), *range(0xE000, 0x110000)):
         c = chr(i)
         if c.isalpha():
             table[i] = ord(c.lower()[0]) & 0xFFFF or 1

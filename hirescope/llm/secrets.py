@@ -14,6 +14,7 @@ import base64
 import functools
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Strings that may be random, and the runs of letters and digits in them.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{12,}")
+SHORTEST = 12
 RUN = re.compile(r"[A-Za-z0-9]{12,}")
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 DIGEST_LENGTHS = {32, 36, 40, 56, 64, 96, 128}
@@ -60,9 +62,25 @@ def is_random(text: str, ranks: bytes) -> bool:
     return any(few(x, MAX_CHARS_PER_TOKEN if len(x) >= LONG_RUN else MAX_CHARS_PER_TOKEN_SHORT) for x in runs)
 
 
+def uncovered(ranges: Iterable[tuple[int, int]], spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``ranges`` that no span covers. Both are sorted and walked through together."""
+    first = 0
+    for start, end in ranges:
+        while first < len(spans) and spans[first][1] <= start:
+            first += 1
+        at = first
+        while at < len(spans) and spans[at][0] < end:
+            if spans[at][0] > start:
+                yield start, spans[at][0]
+            start = max(start, spans[at][1])
+            at += 1
+        if start < end:
+            yield start, end
+
+
 def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of each secret in code points, by start and then in the order of KINDS. A
-    random string that one of the patterns already covers is not reported again."""
+    """(start, end, kind) of each secret in code points, by start and then in the order of KINDS. Of
+    a random string that a pattern covers in part, the rest is tested."""
     if not text:
         return []
     found = []
@@ -72,10 +90,8 @@ def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in known) and is_random(m[0], ranks):
-            found.append((m.start(), m.end(), 3))
+    open_ = uncovered((m.span() for m in CANDIDATE.finditer(text)), sorted(found))
+    found += [(a, b, 3) for a, b in open_ if b - a >= SHORTEST and is_random(text[a:b], ranks)]
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2], x[1]))]
 
 
