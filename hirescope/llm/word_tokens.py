@@ -6,6 +6,7 @@ after the other. Words are encoded once and remembered.
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 import numpy as np
@@ -13,6 +14,8 @@ import numpy as np
 CACHED_WORDS = 800_000
 # Python splits at these characters, which the tokenizer keeps as symbols.
 SPLIT_BUT_KEPT = "\x1c\x1d\x1e\x1f"
+# Anything but Latin letters that stay single in lower case, digits and white space.
+SIGN_BEFORE_MARK = re.compile("[^\\s0-9A-Za-zÀ-ÖØ-öø-įı-ɏ][.,]")
 # Letters before this one are single characters in every Unicode form.
 FIRST_OTHER_LETTER = "ɐ"
 
@@ -40,7 +43,6 @@ class WordEncoder:
         self.words.normalizer = None
         self.words.pre_tokenizer = Split(HIDDEN[10], "removed")
         self.known: dict[str, bytes] = {}
-        self.marks = {c: self._whole(c) for c in ".,"}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -57,23 +59,24 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> list[str]:
         """Encodes the unknown words and returns them."""
-        new = words.difference(self.known)
-        ended = [w for w in new if w[-1] in ".,"]
-        lower = {w: w.lower() for w in new.difference(ended).union([w[:-1] for w in ended]) if w.isalpha()}
+        known = self.known
+        new = words.difference(known)
+        lower = {w: w.lower() for w in new if w.isalpha()}
         latin = {w: s for w, s in lower.items() if s.isascii() or s.isalpha() and max(s) < FIRST_OTHER_LETTER}
-        stems = sorted(set(latin.values()).difference(self.known), key=str.isascii)
+        stems = sorted(set(latin.values()).difference(known), key=str.isascii)
         self._letters(stems)
-        known = self.known
         known.update({w: known[s] for w, s in latin.items()})
-        known.update({w: known[w[:-1]] + self.marks[w[-1]] for w in ended if w[:-1] in latin})
         other = list(new.difference(known))
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             known[word] = np.array(found.ids, self.kind).tobytes()
-        return [*new, *stems, *latin]
+        return [*new, *stems]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         odd = {t for t in texts if any(c in t for c in SPLIT_BUT_KEPT) or any(s in t for s in self.special)}
-        split = [None if t in odd else t.split() for t in texts]
+        # A full stop or comma after a letter or digit is a token of its own, so words need not be
+        # learned with each of them.
+        split = [
+            None if t in odd else (t if SIGN_BEFORE_MARK.search(t) else t.replace(".", " .").replace(",", " ,")).split() for t in texts]
         new = self._learn(set(chain.from_iterable(filter(None, split))))
         get = self.known.__getitem__
         out = [self._whole(t) if words is None else b"".join(map(get, words)) for t, words in zip(texts, split)]
