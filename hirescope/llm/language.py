@@ -5,30 +5,49 @@ texts. A text gets the language whose model has the lowest cross-entropy per cha
 to the second language, calibrated on texts kept out of the counts, says how sure that is.
 
 Models see letters only: texts are lower-cased, and whatever lies between two words becomes one
-space. N-grams are packed into 64-bit keys (16 bits a character) and kept in sorted arrays with one
-column of log-probabilities for each language.
+space. N-grams are packed into 64-bit keys (16 bits a character).
+
+No n-gram is left out, however many there are. The log-probability of a character is written as a
+sum over all n-grams that end in it and all contexts before it::
+
+    log p(d | abc) = weight(abcd) + back_off(abc) + log p(d | bc)
+
+with weight 0 for an unseen n-gram and back-off 0 for an unseen context. Spark computes the terms and
+stores them in blocks of sorted hash arrays, cut by ranges of keys. A task that scores texts takes one
+block after the other and adds up, so it never holds the whole model.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.session import scratch_path
+
 from .logistic import calibrate, sigmoid
+from .storage import create, open_to_read
 from .text_arrays import text_slices
 
 ORDER = 4
 UNKNOWN = "und"
-
-# Size limits of the model: the most frequent (language, 4-gram) pairs are kept.
-MAX_GRAMS = 1 << 21
+# Below the shortest n-grams all 16-bit characters are equally likely.
+LOG_UNIFORM = -math.log(1 << 16)
+
+# Terms in a block of the model, and blocks that a Python worker keeps for the next texts.
+BLOCK_TERMS = 1 << 16
+KEPT_BLOCKS = 128
+# Texts are scored together until they have so many characters, or so many different n-grams times
+# languages.
+GROUP_CHARS = 1 << 24
+GROUP_CELLS = 1 << 25
 # One labelled text in so many is left out of the counts, and at most so many of them calibrate.
 CALIBRATION_SHARE = 50
 CALIBRATION_ROWS = 2000
@@ -133,136 +152,217 @@ def count_grams(rows: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, inverse = np.unique(keys, return_inverse=True)
-    return unique, np.bincount(inverse, values, len(unique))
+def suffix(key: Column, length: int) -> Column:
+    """The last ``length`` characters of packed n-grams."""
+    return key.bitwiseAND(F.lit((1 << 16 * length) - 1)) if length < ORDER else key
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "language")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """The terms (context, key, lang, term) of the models from the counts (lang, gram, n) of 4-grams.
+
+    ``context`` tells back-offs of contexts from weights of n-grams. Lower orders count the different
+    characters seen before an n-gram instead of its occurrences. The shorter n-gram of a seen one has
+    always been seen, so the joins lose none."""
+    levels = [stored(counts)]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = levels[0].groupBy("lang", suffix(F.col("gram"), order).alias("gram"))
+        levels.insert(0, stored(shorter.agg(F.count("*").alias("n"))))
+    terms, lower = [], None
+    for order, level in enumerate(levels, 1):
+        ones, twos = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discounts = level.groupBy("lang").agg(
+            F.when((ones > 0) & (twos > 0), ones / (ones + 2 * twos)).otherwise(0.5).alias("discount"))
+        before = F.shiftrightunsigned("gram", 16).alias("before")
+        contexts = level.groupBy("lang", before).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        # One row for each language.
+        contexts = contexts.join(F.broadcast(discounts), "lang").withColumn(
+            "back_off", F.log(F.col("discount") * F.col("kinds") / F.col("total")))
+        seen = level.select("*", before, suffix(F.col("gram"), order - 1).alias("shorter")).join(contexts, ["lang", "before"])
+        if lower is None:
+            seen = seen.withColumn("log_shorter", F.lit(LOG_UNIFORM))
+        else:
+            seen = seen.join(lower.select("lang", F.col("gram").alias("shorter"), F.col("log_p").alias("log_shorter")), ["lang", "shorter"])
+        backed = F.col("back_off") + F.col("log_shorter")
+        log_p = F.log((F.col("n") - F.col("discount")) / F.col("total") + F.exp(backed))
+        lower = stored(seen.select("lang", "gram", log_p.alias("log_p"), (log_p - backed).alias("term")))
+        terms.append(lower.select(F.lit(False).alias("context"), F.col("gram").alias("key"), "lang", "term"))
+        terms.append(contexts.select(F.lit(True).alias("context"), F.col("before").alias("key"), "lang", F.col("back_off").alias("term")))
+    return functools.reduce(DataFrame.union, terms)
+
+
+@dataclass(frozen=True)
+class Block:
+    """Where a part of the terms is stored, and its lowest and highest key."""
+
+    context: bool
+    first: int
+    last: int
+    uri: str
+
+
+def write_blocks(terms: DataFrame, languages: list[str]) -> list[Block]:
+    """Stores the terms by ranges of keys. Only the blocks' addresses come back."""
+    folder = scratch_path(terms.sparkSession, "language-blocks")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pa.array(languages)
+        held: list[pa.RecordBatch] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            held.clear()
+            for context in (False, True):
+                part = table.filter(pc.equal(table["context"], context))
+                if len(part):
+                    out, uri = create(folder, ".arrow")
+                    part = pa.table({
+                        "key": part["key"], "lang": pc.index_in(part["lang"], index), "term": part["term"].cast(pa.float32())})
+                    with out, pa.ipc.new_file(out, part.schema) as file:
+                        file.write_table(part)
+                    yield pa.RecordBatch.from_pydict({
+                        "context": [context], "first": [part["key"][0].as_py()], "last": [part["key"][-1].as_py()], "uri": [uri]})
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= BLOCK_TERMS:
+                yield from flush()
+        if held:
+            yield from flush()
+
+    parts = max(1, math.ceil(terms.count() / BLOCK_TERMS))
+    ranges = terms.repartitionByRange(parts, "context", "key").sortWithinPartitions("context", "key")
+    return [Block(*row) for row in ranges.mapInArrow(write, "context boolean, first long, last long, uri string").collect()]
+
+
+@functools.lru_cache(KEPT_BLOCKS)
+def load_block(uri: str) -> tuple[HashArray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's keys, where the terms of each begin (in the order of hashes), and for each term its
+    language and value."""
+    with open_to_read(uri) as file:
+        table = pa.ipc.open_file(file).read_all()
+    keys = table["key"].to_numpy().view(np.uint64)
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    found = HashArray(keys[starts])
+    bounds = np.stack((starts, np.append(starts[1:], len(keys))))[:, found.order]
+    return found, bounds, table["lang"].to_numpy(), table["term"].to_numpy()
 
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities by n-gram and back-off weights by context, for each order, with one column
-    for each language."""
+    """The learned languages, the blocks of their terms, and the calibration of margins."""
 
     languages: list[str]
-    grams: list[HashArray]
-    log_p: list[np.ndarray]
-    contexts: list[HashArray]
-    log_back_off: list[np.ndarray]
+    blocks: list[Block]
     slope: float = 1.0
     shift: float = 0.0
 
-    def log_probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """One row for each key: the log-probability of its last character in each language."""
-        if not order:
-            return np.full((len(keys), len(self.languages)), -np.log(1 << 16), np.float32)
-        at, known = self.grams[order - 1].find(keys)
-        out = self.log_p[order - 1].take(at, 0, mode="clip")
-        new = np.flatnonzero(~known)
-        if len(new):
-            shorter = np.uint64((1 << 16 * (order - 1)) - 1)
-            out[new] = self.log_probability(keys[new] & shorter, order - 1)
-            at, known = self.contexts[order - 1].find(keys[new] >> np.uint64(16))
-            out[new[known]] += self.log_back_off[order - 1][at[known]]
+    def log_probability(self, keys: np.ndarray) -> np.ndarray:
+        """For each language (row) the log-probability of the last character of each different key."""
+        out = np.full((len(self.languages), len(keys)), LOG_UNIFORM, np.float32)
+        for context in (False, True):
+            blocks = [b for b in self.blocks if b.context == context]
+            for length in range(ORDER):
+                # N-grams have 1 to 4 characters, contexts 0 to 3.
+                part = keys >> np.uint64(16) if context else keys
+                size = length if context else length + 1
+                part = part & np.uint64((1 << 16 * size) - 1)
+                order = np.argsort(part.view(np.int64))
+                part = part[order]
+                for block in blocks:
+                    begin, end = (int(np.searchsorted(part.view(np.int64), x, side)) for x, side in ((block.first, "left"), (block.last, "right")))
+                    if begin < end:
+                        found, bounds, lang, term = load_block(block.uri)
+                        at, known = found.find(part[begin:end])
+                        first, last = bounds[:, at[known]]
+                        n = last - first
+                        terms = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                        out[lang[terms], np.repeat(order[begin:end][known], n)] += term[terms]
         return out
 
-    def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text (row) in each language, and its letters."""
-        keys, starts, letters = grams(texts)
-        sums = np.add.reduceat(self.log_probability(keys), starts, 0, dtype=np.float64)
-        return -sums / np.diff(starts, append=len(keys))[:, None], letters
+    def entropies(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cross-entropy per character of each text (row) in each language, and its letters, for one
+        slice of texts after the other."""
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        kinds: list[np.ndarray] = []
+
+        def scored() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            known = np.unique(np.concatenate(kinds))
+            array, log_p = HashArray(known), self.log_probability(known)
+            log_p = log_p[:, array.order]
+            for keys, starts, letters in held:
+                at, _ = array.find(keys)
+                sums = np.stack([np.add.reduceat(row[at], starts, dtype=np.float64) for row in log_p], 1)
+                yield -sums / np.diff(starts, append=len(keys))[:, None], letters
+            held.clear()
+            kinds.clear()
+
+        for part in text_slices(texts):
+            held.append(grams(part))
+            kinds.append(np.unique(held[-1][0]))
+            if sum(len(k) for k, _, _ in held) >= GROUP_CHARS or sum(map(len, kinds)) * len(self.languages) >= GROUP_CELLS:
+                yield from scored()
+        if held:
+            yield from scored()
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index of the likeliest language (-1 without letters), the margin to the second, and the
         cross-entropy."""
-        entropy, n = self.entropies(texts)
-        order = np.sort(entropy, 1)
-        margin = order[:, 1] - order[:, 0] if len(self.languages) > 1 else np.ones(len(n))
-        return np.where(n > 0, entropy.argmin(1), -1), margin, order[:, 0]
+        best, margin, lowest = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
+        for entropy, n in self.entropies(texts):
+            order = np.sort(entropy, 1)
+            best.append(np.where(n > 0, entropy.argmin(1), -1))
+            margin.append(order[:, 1] - order[:, 0] if len(self.languages) > 1 else np.ones(len(n)))
+            lowest.append(order[:, 0])
+        return np.concatenate(best), np.concatenate(margin), np.concatenate(lowest)
 
 
-def kneser_ney(languages: list[str], lang: np.ndarray, keys: np.ndarray, n: np.ndarray) -> LanguageModel:
-    """The model from the counts of 4-grams by language. Lower orders count the different characters
-    seen before an n-gram instead of its occurrences."""
-    levels = [(lang, keys, n.astype(np.float64))]
-    for order in range(ORDER - 1, 0, -1):
-        mask = np.uint64((1 << 16 * order) - 1)
-        _, keys, _ = levels[0]
-        lang = levels[0][0]
-        parts = [_sum_by(keys[lang == i] & mask, np.ones((lang == i).sum())) for i in range(len(languages))]
-        levels.insert(0, (np.repeat(np.arange(len(languages)), [len(k) for k, _ in parts]),
-                          np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts])))
-    model = LanguageModel(languages, [], [], [], [])
-    for order, (lang, keys, n) in enumerate(levels, 1):
-        known, contexts = np.unique(keys), np.unique(keys >> np.uint64(16))
-        lower = model.log_probability(known & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
-        p = np.exp(lower.astype(np.float64))
-        back_off = np.ones((len(contexts), len(languages)))
-        for i in range(len(languages)):
-            k, c = keys[lang == i], n[lang == i]
-            ones, twos = (c == 1).sum(), (c == 2).sum()
-            discount = ones / (ones + 2 * twos) if ones and twos else 0.5
-            at = np.searchsorted(contexts, k >> np.uint64(16))
-            total, kinds = np.bincount(at, c, len(contexts)), np.bincount(at, minlength=len(contexts))
-            seen = total > 0
-            back_off[seen, i] = discount * kinds[seen] / total[seen]
-            p[:, i] *= back_off[np.searchsorted(contexts, known >> np.uint64(16)), i]
-            p[np.searchsorted(known, k), i] += (c - discount) / total[at]
-        model.grams.append(HashArray(known))
-        model.log_p.append(np.log(p).astype(np.float32)[model.grams[-1].order])
-        model.contexts.append(HashArray(contexts))
-        model.log_back_off.append(np.log(back_off).astype(np.float32)[model.contexts[-1].order])
-    return model
-
-
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_grams: int = MAX_GRAMS) -> LanguageModel | None:
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """The model of the languages that label ``docs``. Rows without text or label are passed over;
-    None if no labelled text has a letter."""
+    repeated rows count each time. None if no text is labelled."""
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
     out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    counts = count_grams(rows.where(~out))
-    table = counts.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
-    if not len(table):
+    terms = stored(kneser_ney(count_grams(rows.where(~out))))
+    languages = sorted(r.lang for r in terms.where("context and key = 0").select("lang").distinct().collect())
+    if not languages:
         return None
-    names = table["lang"].combine_chunks().dictionary_encode()
-    languages = sorted(names.dictionary.to_pylist())
-    index = np.array([languages.index(x) for x in names.dictionary.to_pylist()])[names.indices.to_numpy()]
-    model = kneser_ney(languages, index, table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    model = LanguageModel(languages, write_blocks(terms, languages))
 
     held = rows.where(out & (F.octet_length("text") <= CALIBRATION_TEXT_BYTES) & F.col("lang").isin(languages))
-    held = held.orderBy(F.xxhash64("text", "lang"), "text", "lang").limit(CALIBRATION_ROWS).toArrow()
-    margins, right, done = [], [], 0
-    for part in text_slices(held["text"].combine_chunks()) if len(held) else ():
-        best, margin, _ = model.predict(part)
-        true = np.array([languages.index(x) for x in held["lang"].slice(done, len(part)).to_pylist()])
-        margins.append(margin)
-        right.append((best == true).astype(np.int64))
-        done += len(part)
-    if done:
-        model.slope, model.shift = calibrate(np.concatenate(margins), np.concatenate(right))
+    held = held.orderBy(F.xxhash64("text", "lang"), "text", "lang").limit(CALIBRATION_ROWS)
+    tried = with_language(held, model, "found").select("found.margin", (F.col("found.lang") == F.col("lang")).cast("long").alias("right")).toArrow()
+    if len(tried):
+        model.slope, model.shift = calibrate(tried["margin"].to_numpy(), tried["right"].to_numpy())
     return model
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, into: str, text: str = "text") -> DataFrame:
     """``docs`` with one more column ``into``: a struct of the likeliest ``lang``, the probability
-    ``score`` that it is right, ``entropy`` per character, and ``rejected`` when the score is below
-    ``MIN_CONFIDENCE``.
+    ``score`` that it is right, ``entropy`` per character, its ``margin`` to the second language, and
+    ``rejected`` when the score is below ``MIN_CONFIDENCE``.
 
-    NULL, texts without letters and all texts without a model get ``und``, score 0, rejected."""
+    NULL, texts without letters and all texts without a model get ``und``, score 0, rejected. Of
+    languages that tie, the first by name is taken; repeated rows get the same result."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double, entropy double, rejected boolean")
+    @F.arrow_udf("lang string, score double, entropy double, margin double, rejected boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        out, model = [], shared.value
-        for part in text_slices(texts):
-            if model:
-                best, margin, entropy = model.predict(part)
-                score = np.where(best >= 0, sigmoid(model.slope * margin + model.shift), 0)
-            else:
-                best, score, entropy = np.full(len(part), -1), np.zeros(len(part)), np.zeros(len(part))
-            names = pa.array([*(model.languages if model else ()), UNKNOWN]).take(pa.array(np.where(best < 0, len(model.languages) if model else 0, best)))
-            out.append(pa.StructArray.from_arrays(
-                [names, pa.array(score), pa.array(np.where(best >= 0, entropy, 0)), pa.array(score < MIN_CONFIDENCE)],
-                ["lang", "score", "entropy", "rejected"]))
-        return pa.concat_arrays(out)
+        model = shared.value
+        languages = model.languages if model else []
+        if model:
+            best, margin, entropy = model.predict(texts)
+            score = np.where(best >= 0, sigmoid(model.slope * margin + model.shift), 0)
+        else:
+            best, (margin, score, entropy) = np.full(len(texts), -1), np.zeros((3, len(texts)))
+        names = pa.array([*languages, UNKNOWN]).take(pa.array(np.where(best < 0, len(languages), best)))
+        return pa.StructArray.from_arrays(
+            [names, pa.array(score), pa.array(np.where(best >= 0, entropy, 0)), pa.array(np.where(best >= 0, margin, 0)),
+             pa.array(score < MIN_CONFIDENCE)],
+            ["lang", "score", "entropy", "margin", "rejected"])
 
     return docs.withColumn(into, identify(F.col(f"`{text}`")))
