@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))|<[!?][^>]*>"
+    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>",
     re.IGNORECASE | re.DOTALL,
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,9 +48,15 @@ LEFT_OUT_NAMES = re.compile(
     r"|share|sharing|social|subscribe|newsletter|signup|login|popup|modal|overlay|pagination|pager|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Reader comments have few links, so their names count wherever they stand.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+# An element of these tags is text of the article around it, whatever its class or id says: an id is
+# often only the place that a link leads to.
+TEXT_TAGS = set("h1 h2 h3 h4 h5 h6 p".split()) | INLINE
 # has-sidebar or content-with-menu names a layout, not the part itself.
 LAYOUT_NAMES = re.compile(r"(?:(?<=[\s_-])|^)(?:has|with|no)[_-]\S*", re.IGNORECASE)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(
+    r"""(?<![^\s"'/])(class|id|role|hidden|aria-hidden)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]++))|(?=[\s/]|$))""", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -59,6 +65,7 @@ class Element:
     parent: int
     left_out: bool
     link: bool
+    by_name: bool = False  # left out for its id alone, so only if it is mostly links or not in an article
     parts: list = field(default_factory=list)  # texts, and indices of child elements
     chars: int = 0
     tags: int = 0
@@ -68,64 +75,97 @@ class Element:
     density_sum: float = 0.0
 
 
-def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def left_out_reason(tag: str, attributes: str, in_article: bool) -> str:
+    """What says that an element is no part of an article: "kind" for its tag, role or class, "id" for
+    its id alone; empty if nothing does."""
     if tag in LEFT_OUT_TAGS or tag == "header" and not in_article:
-        return True
+        return "kind"
     if "=" not in attributes and "hidden" not in attributes.lower():
-        return False
+        return ""
+    found = ""
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in LEFT_OUT_ROLES:
-            return True
+            return "kind"
         if name in ("class", "id") and tag not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(LAYOUT_NAMES.sub("", value)):
-            return True
-    return False
+            if in_article and tag in TEXT_TAGS:
+                continue
+            if name == "class" or COMMENT_NAMES.search(value):
+                return "kind"
+            found = "id"
+    return found
+
+
+class OpenElements:
+    """The elements that are open at a place of the page, and the depths at which each tag is.
+
+    Every step takes the same time, however deep the page."""
+
+    def __init__(self):
+        self.stack = [(0, "body")]
+        self.depths: dict[str, list[int]] = {"body": [0]}
+        self.blocks = [0]
+
+    def __contains__(self, tag: str) -> bool:
+        return bool(self.depths.get(tag))
+
+    def open(self, element: int, tag: str) -> None:
+        self.depths.setdefault(tag, []).append(len(self.stack))
+        if tag not in INLINE:
+            self.blocks.append(len(self.stack))
+        self.stack.append((element, tag))
+
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
+    def close(self, tags: set[str], barrier: int) -> None:
+        """Ends the innermost element of one of the tags and all within it, if it lies deeper than
+        the barrier."""
+        depth = self.innermost(tags)
+        while depth > barrier and len(self.stack) > depth:
+            _, tag = self.stack.pop()
+            self.depths[tag].pop()
+            if tag not in INLINE:
+                self.blocks.pop()
 
 
 def parse(page: str) -> list[Element]:
     """The page's elements in page order, the body first. Missing end tags are implied."""
-    body = Element("body", -1, False, False)
-    elements, stack = [body], [0]
-    done = 0
+    elements = [Element("body", -1, False, False)]
+    opened = OpenElements()
+    done, rest_is_text = 0, True
 
     def add_text(text: str) -> None:
         if text:
-            elements[stack[-1]].parts.append(html.unescape(text) if "&" in text else text)
-
-    def close(tags: set[str], within: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            tag = elements[stack[depth]].tag
-            if tag in tags:
-                del stack[depth:]
-                return
-            if tag in within:
-                return
-
-    for token in TOKEN.finditer(page):
+            elements[opened.stack[-1][0]].parts.append(html.unescape(text) if "&" in text else text)
+
+    # No tag ends after the last ">". Up to there each "<" of a tag has its end, so none is searched in vain.
+    for token in TOKEN.finditer(page, 0, page.rfind(">") + 1):
         add_text(page[done : token.start()])
         done = token.end()
+        rest_is_text = token["open_comment"] is None and token["open_raw"] is None
         tag = (token["tag"] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
         if token["end"]:
-            blocks = set() if tag not in INLINE else {elements[i].tag for i in stack} - INLINE
-            close({tag}, blocks)
+            opened.close({tag}, opened.blocks[-1] if tag in INLINE else 0)
             continue
         if tag in VOID:
-            elements[stack[-1]].parts.append(" " if tag in ("br", "hr") else "")
+            elements[opened.stack[-1][0]].parts.append(" " if tag in ("br", "hr") else "")
             continue
         if tag in ENDS:
-            close(*ENDS[tag])
+            ended, within = ENDS[tag]
+            opened.close(ended, opened.innermost(within))
         elif tag not in INLINE:
-            close({"p"}, PARAGRAPH_INSIDE)
-        parent = elements[stack[-1]]
-        in_article = any(elements[i].tag in ("article", "main") for i in stack) if tag == "header" else False
-        left_out = is_left_out(tag, token["attributes"], in_article)
-        parent.parts.append(len(elements))
-        elements.append(Element(tag, stack[-1], left_out, parent.link or tag == "a"))
+            opened.close({"p"}, opened.innermost(PARAGRAPH_INSIDE))
+        parent = opened.stack[-1][0]
+        reason = left_out_reason(tag, token["attributes"], "article" in opened or "main" in opened)
+        elements[parent].parts.append(len(elements))
+        elements.append(Element(tag, parent, bool(reason), elements[parent].link or tag == "a", reason == "id"))
         if not token["attributes"].endswith("/"):
-            stack.append(len(elements) - 1)
-    add_text(page[done:])
+            opened.open(len(elements) - 1, tag)
+    if rest_is_text:
+        add_text(page[done:])
     settle_left_out(elements)
     return elements
 
@@ -134,10 +174,13 @@ def settle_left_out(elements: list[Element]) -> None:
     """Keeps what holds the page's content, whatever its name, and leaves out all below the rest.
 
     The content is the main element or article with the most text; a page without one has it in the
-    elements that hold more than half of all text."""
+    elements that hold more than half of all text. Inside the content an id alone leaves out only what
+    is mostly links."""
     chars = [sum(len(x.strip()) for x in element.parts if isinstance(x, str)) for element in elements]
+    links = [n if element.link else 0 for n, element in zip(chars, elements)]
     for i in range(len(elements) - 1, 0, -1):
         chars[elements[i].parent] += chars[i]
+        links[elements[i].parent] += links[i]
     content = max((i for i, x in enumerate(elements) if x.tag in ("main", "article")), key=lambda i: (chars[i], -i), default=None)
     if content is None:
         kept = {i for i, n in enumerate(chars) if 2 * n > chars[0]}
@@ -146,7 +189,11 @@ def settle_left_out(elements: list[Element]) -> None:
         while content >= 0:
             kept.add(content)
             content = elements[content].parent
+    inside = [False] * len(elements)
     for i, element in enumerate(elements):
+        inside[i] = element.tag in ("main", "article") or element.parent >= 0 and inside[element.parent]
+        if element.by_name and inside[i] and 2 * links[i] <= chars[i]:
+            element.left_out = False
         element.left_out = i not in kept and (element.left_out or element.parent >= 0 and elements[element.parent].left_out)
 
 
@@ -222,5 +269,6 @@ def extract(pages: pa.Array) -> pa.Array:
 
 def with_main_text(pages: DataFrame, into: str = "text", html: str = "html") -> DataFrame:
     """``pages`` with the article's text in column ``into``. NULL and pages without text give the
-    empty text."""
+    empty text. Each row is read alone, so repeated rows get the same text; of parts that are equally
+    dense the first is the core."""
     return pages.withColumn(into, extract(F.col(f"`{html}`")))
