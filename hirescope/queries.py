@@ -15,6 +15,7 @@ from hirescope.plans import (
     archive,
     audits,
     companies,
+    demand,
     graphs,
     industries,
     links,
@@ -353,6 +354,28 @@ def industry_code_names(spark: SparkSession, folder: str) -> DataFrame:
     return links.industry_code_names(link_postings_to_companies(spark, folder), t["job_industries"], t["company_industries"])
 
 
+def posting_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    cols = ["title", "company_name", "work_type", "formatted_experience_level", "location", "listed_time", "currency", "max_salary", "med_salary", "pay_period"]
+    return demand.posting_profile(
+        _current(spark, folder, cols), link_postings_to_companies(spark, folder), t["companies"], t["job_industries"], t["job_skills"], t["benefits"])
+
+
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return demand.demand_shifts(_current(spark, folder, ["title", "listed_time"]), t["job_industries"], t["job_skills"])
+
+
+def hiring_and_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, ["listed_time"])
+    return demand.hiring_and_headcount(current, link_postings_to_companies(spark, folder), _loaded(spark, folder)["employee_counts"])
+
+
+def hiring_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, ["title", "location", "listed_time", "closed_time", "expiry"])
+    return demand.hiring_campaigns(current, link_postings_to_companies(spark, folder))
+
+
 # ---- stored tables and end-to-end jobs
 
 DATABASE = "hirescope"
