@@ -29,9 +29,12 @@ LEVEL_FEATURES = 1 << 16
 
 # Words that mark seniority rather than the role itself; dropped from titles before clustering (so
 # "Senior Data Engineer" and "Data Engineer II" share a role). Words that make another role, such as
-# assistant, associate, staff, head and chief, are not among them.
-SENIORITY_WORDS = (
-    "senior", "sr", "junior", "jr", "lead", "principal", "entry", "level", "mid", "intern", "trainee", "apprentice", "i", "ii", "iii", "iv", "v",
+# assistant, associate, staff, head and chief, are not among them. Entry, mid and level count only
+# together ("entry level", not "data entry" or "level designer"), and lead only where it ranks a
+# person, not where leads are what the job is about ("lead generation").
+SENIORITY = (
+    r"\b(?:(?:entry|mid|junior|senior) level|senior|sr|junior|jr|principal|intern|trainee|apprentice|i|ii|iii|iv|v"
+    r"|lead(?! (?:generation|generator|gen|qualification|qualifier|nurturing)\b))\b"
 )
 
 
@@ -153,8 +156,9 @@ def experience_level_classifier(current: DataFrame) -> DataFrame:
 def role_key(title: Column) -> Column:
     """A title reduced to its role: lower-cased letter/digit words without seniority words. A title
     of such words alone, or without any word, is its own role."""
-    words = F.filter(alnum_words(title), lambda w: ~w.isin(*SENIORITY_WORDS))
-    return F.coalesce(F.nullif(F.array_join(words, " "), F.lit("")), F.lower(F.trim(title)))
+    role = F.regexp_replace(F.array_join(alnum_words(title), " "), "(?U)" + SENIORITY, " ")
+    role = F.trim(F.regexp_replace(role, " +", " "))
+    return F.coalesce(F.nullif(role, F.lit("")), F.lower(F.trim(title)))
 
 
 def _char_trigrams(key: Column) -> Column:

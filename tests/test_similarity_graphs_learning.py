@@ -239,6 +239,15 @@ def test_titles_of_other_roles_stay_apart_and_none_is_lost(spark):
     assert got["Senior Cook"] == got["Cook"] and len(set(got.values())) == len(titles) - 1
 
 
+def test_roles_keep_words_that_only_look_like_seniority(spark):
+    titles = {
+        "Data Entry Clerk": "data entry clerk", "Entry-Level Clerk": "clerk", "Level Designer": "level designer", "Mid Level Designer": "designer",
+        "Lead Generation Specialist": "lead generation specialist", "Lead Designer": "designer", "Designer, Lead": "designer",
+        "Senior Lead": "senior lead", "Vétérinaire I": "vétérinaire", "Éi Cook II": "éi cook"}
+    got = spark.createDataFrame([(t,) for t in titles], "title string").select("title", ml.role_key(F.col("title")).alias("role")).collect()
+    assert {r.title: r.role for r in got} == titles
+
+
 def test_components_of_a_long_chain(spark):
     from hirescope.operators.graph import components
 
