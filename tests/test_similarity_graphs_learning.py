@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirescope import queries as q
 from hirescope.operators.graph import connected_components, pagerank
+from hirescope.operators import similarity
 from hirescope.operators.similarity import jaccard, top_k_similar_sets, word_shingles
 from hirescope.plans import ml
 from hirescope.plans.similarity import description_near_copy_clusters, near_duplicate_descriptions
@@ -136,6 +137,25 @@ def test_nearest_sets_match_brute_force(spark):
     assert got == truth
 
 
+def test_nearest_sets_across_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    rows = [(i, [f"w{w}" for w in rng.choice(60, size=int(rng.integers(1, 20)), replace=False)]) for i in range(300)]
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 80)
+    docs = spark.createDataFrame(rows, "key bigint, words array<string>")
+    got = {(r.key, r.rank, r.other, round(r.similarity, 9)) for r in top_k_similar_sets(docs, "key", "words", k=5).collect()}
+    assert got == _brute_force_neighbours({k: set(w) for k, w in rows}, 5)
+
+
+def test_common_and_rare_words_are_counted_alike(monkeypatch):
+    rng = np.random.default_rng(5)
+    left, right = rng.random((30, 50)) < 0.3, rng.random((40, 50)) < rng.random(50)
+    sides = [np.nonzero(side.T)[::-1] for side in (left, right)]
+    for limit in (0, 100, 10**9):
+        monkeypatch.setattr(similarity, "PAIRS_OF_RARE_WORD", limit)
+        monkeypatch.setattr(similarity, "WORDS_AT_ONCE", 7)
+        assert (similarity.shared_words(*sides, 30, 40, 50) == left.astype(int) @ right.T.astype(int)).all()
+
+
 def test_similar_postings_ranks(spark, sf0001):
     df = q.similar_postings(spark, sf0001)
     assert [f.name for f in df.schema.fields] == ["job_id", "rank", "similar_job_id", "similarity"]
