@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirescope import queries as q
 from hirescope.operators.graph import connected_components, pagerank
 from hirescope.operators import similarity
-from hirescope.operators.similarity import jaccard, top_k_similar_sets, word_shingles
+from hirescope.operators.similarity import jaccard, similar_pairs, top_k_similar_sets, word_shingles
 from hirescope.plans import ml
 from hirescope.plans.similarity import description_near_copy_clusters, near_duplicate_descriptions
 
@@ -104,6 +104,22 @@ def test_near_copy_clusters_match_brute_force(spark, sf0001):
     assert -3 not in got and -4 not in got
 
 
+def test_sets_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # Made-up sets: 1, 2 and 4 are alike, 3 is not, 5 is empty.
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [5, 4, 3, 2, 1]), (3, [9]), (4, [1, 2, 3, 4, 5, 6]), (5, [])]
+    docs = spark.createDataFrame(rows, "key long, items array<long>").mapInArrow(counted, "key long, items array<long>")
+    found = {(r.a, r.b): round(r.similarity, 4) for r in similar_pairs(docs, "key", "items", 0.5).collect()}
+    assert found == {(1, 2): 1.0, (1, 4): 0.8333, (2, 4): 0.8333}
+    assert computed.value == len(rows)
+
+
 def _brute_force_neighbours(sets: dict[int, set], k: int) -> set[tuple]:
     out = set()
     for a, sa in sets.items():
