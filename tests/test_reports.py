@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hirescope import queries as q
 from hirescope.plans import reports
 
 
@@ -43,3 +44,8 @@ def test_postings_by_company_size(spark, postings):
     companies = spark.createDataFrame([(1, "Acme", 3), (2, "Acme", 5), (3, "Zenith", None), (4, "Other", 3)], "company_id long, name string, company_size long")
     assert values(reports.postings_by_company_size(companies, postings)) == [(3, 10), (5, 5), (None, 5)]
     assert values(reports.postings_by_company_size_by_name(companies, postings)) == [(3, 2), (None, 3)]
+
+
+def test_words_are_taken_out_after_the_join(spark, sf0001):
+    plan = q.description_top_terms(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner")
