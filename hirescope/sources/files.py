@@ -78,8 +78,7 @@ def scan_json_array(spark: SparkSession, path: str, spec: TableSpec, multi_line:
     the read. Without ``multi_line`` each line holds an object, as in JSON Lines.
     """
     records = json_records(spark, path) if multi_line else spark.read.text(path).select(F.col("value").alias("text")).where("trim(text) != ''")
-    fields = records.select(json_fields(F.col("text"), spec, strict=True).alias("f"))
-    return fields.select(*[_typed(F.col(f"f.{f.name}"), f.dtype).alias(f.name) for f in spec.raw_fields])
+    return json_fields(records, spec, strict=True).select(*[_typed(F.col(f"f.{f.name}"), f.dtype).alias(f.name) for f in spec.raw_fields])
 
 
 def source_file(uri: str, table: str) -> str:

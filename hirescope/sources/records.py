@@ -36,11 +36,13 @@ def csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> Data
     return lines.csv(path).select(F.coalesce("record", "field").alias("text"))
 
 
-def csv_fields(text: Column, spec: TableSpec) -> Column:
-    """The fields of a CSV record as strings, by position; NULL if there are more or fewer."""
+def csv_fields(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """``text`` of CSV records and ``f``, their fields as strings by position; NULL if there are more or
+    fewer. A record is parsed once, in a step of its own, whatever the number of fields."""
     names = [f"`{f.name}` string" for f in spec.raw_fields]
-    row = F.from_csv(text, ", ".join([*names, "`__record` string"]), {**CSV_OPTIONS, "columnNameOfCorruptRecord": "__record"})
-    return F.when(row["__record"].isNull(), F.struct(*[row[f.name].alias(f.name) for f in spec.raw_fields]))
+    row = F.from_csv("text", ", ".join([*names, "`__record` string"]), {**CSV_OPTIONS, "columnNameOfCorruptRecord": "__record"})
+    fields = F.struct(*[F.col(f"row.{f.name}").alias(f.name) for f in spec.raw_fields])
+    return records.select("text", row.alias("row")).select("text", F.when(F.col("row.__record").isNull(), fields).alias("f"))
 
 
 class ArrayCutter:
@@ -108,14 +110,17 @@ def json_records(spark: SparkSession, path: str) -> DataFrame:
     return in_order.select("file", "piece").mapInArrow(cut, "text binary").select(F.col("text").cast("string").alias("text"))
 
 
-def json_fields(text: Column, spec: TableSpec, strict: bool = False) -> Column:
-    """The fields of a JSON object as strings, by name; missing ones are NULL. An object that repeats a
-    key, text that is no JSON object and invalid UTF-8 give NULL, or fail the job if ``strict``."""
+def json_fields(records: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame:
+    """``text`` of JSON objects and ``f``, their fields as strings by name; missing ones are NULL. An object
+    that repeats a key, text that is no JSON object and invalid UTF-8 give NULL, or fail the job if
+    ``strict``. A record is parsed once, in a step of its own."""
+    text = F.col("text")
     is_object = F.when(F.is_valid_utf8(text) & text.startswith("{"), text)
     if strict:
         is_object = F.coalesce(is_object, F.raise_error(F.concat(F.lit("not a JSON object: "), F.left(F.make_valid_utf8(text), F.lit(200)))).cast("string"))
     value = F.parse_json(is_object) if strict else F.try_parse_json(is_object)
-    return F.when(value.isNotNull(), F.struct(*[F.variant_get(value, f"$.{f.name}", "string").alias(f.name) for f in spec.raw_fields]))
+    fields = F.struct(*[F.variant_get("value", f"$.{f.name}", "string").alias(f.name) for f in spec.raw_fields])
+    return records.select("text", value.alias("value")).select("text", F.when(F.col("value").isNotNull(), fields).alias("f"))
 
 
 def typed_or_null(text: Column, dtype: T.DataType) -> Column:
@@ -134,8 +139,7 @@ def checked_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     ``bad_shape`` (a wrong number of fields, a repeated field, no record at all) or ``bad_value`` (a
     field that is not of its declared type)."""
     read = csv_fields if spec.fmt == "csv" else json_fields
-    fields = records.select("text", read(F.col("text"), spec).alias("f"))
-    values = fields.select("text", "f", *[typed_or_null(F.col(f"f.{f.name}"), f.dtype).alias(f.name) for f in spec.raw_fields])
+    values = read(records, spec).select("text", "f", *[typed_or_null(F.col(f"f.{f.name}"), f.dtype).alias(f.name) for f in spec.raw_fields])
     wrong = F.lit(False)
     for f in spec.raw_fields:
         wrong = wrong | (F.nullif(F.col(f"f.{f.name}"), F.lit("")).isNotNull() & F.col(f.name).isNull())

@@ -12,6 +12,7 @@ from hirescope.plans.releases import read_release
 from hirescope.plans.validation import validate_source_files
 from hirescope.schemas import BENEFITS, COMPANIES, EMPLOYEE_COUNTS, JOB_SKILLS
 from hirescope.sources.files import list_source_files, scan_csv, scan_json_array, staging_views
+from hirescope.sources.records import checked_records
 
 
 def write(path, data: bytes):
@@ -129,3 +130,10 @@ def test_bad_records_are_set_aside_and_reading_goes_on(spark, tmp_path):
     refused = {(r.source, r.reason, r.text) for r in tables["refused_records"].where("source = 'job_skills'").collect()}
     assert refused == {("job_skills", "bad_shape", "2"), ("job_skills", "bad_shape", "3,SA,more"), ("job_skills", "bad_value", "x4,SA"), ("job_skills", "bad_value", "5.5,SA")}
     assert bad[0].decode() in {r.text for r in tables["refused_records"].collect()}
+
+
+def test_a_record_is_parsed_once_for_all_its_fields(spark):
+    records = spark.range(2).selectExpr("cast(id as string) AS text")
+    for spec, parser in ((EMPLOYEE_COUNTS, "from_csv("), (COMPANIES, "parseJson(")):
+        plan = checked_records(records, spec)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(parser) == 1
