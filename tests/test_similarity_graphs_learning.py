@@ -3,6 +3,8 @@ brute-force computation or held-out data."""
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -290,3 +292,23 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = components(chain.union(spark.createDataFrame([(5000, 5001)], "a long, b long"))).collect()
     assert {r.node: r.component for r in got} == {**dict.fromkeys(range(1001), 0), 5000: 5000, 5001: 5000} and len(got) == 1003
+
+
+def test_small_graphs_are_kept_in_few_files(spark, scratch):
+    from hirescope.operators.graph import components
+
+    def files() -> int:
+        return len(glob.glob(f"{scratch}/checkpoints/**/rdd-*/part-*", recursive=True))
+
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    before = files()
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = components(spark.range(1, 30).selectExpr("id AS a", "id - 1 AS b"), tasks=1).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert {tuple(r) for r in got} == {(n, 0) for n in range(30)}
+    assert 0 < files() - before < 40
