@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -47,3 +48,26 @@ def sf0001():
 def odd():
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture
+def count_tasks(spark):
+    """Runs a function with 40 shuffle partitions, all of them kept, and counts Spark's tasks for it."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    def count(run) -> tuple[list, int]:
+        old = {k: spark.conf.get(k) for k in settings}
+        group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(group, "")
+        try:
+            for k, v in settings.items():
+                spark.conf.set(k, v)
+            got = run()
+        finally:
+            for k, v in old.items():
+                spark.conf.set(k, v)
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        return got, sum(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+
+    return count

@@ -312,3 +312,22 @@ def test_small_graphs_are_kept_in_few_files(spark, scratch):
             spark.conf.set(k, v)
     assert {tuple(r) for r in got} == {(n, 0) for n in range(30)}
     assert 0 < files() - before < 40
+
+
+def test_rounds_over_small_graphs_need_few_tasks(spark, count_tasks):
+    from hirescope.operators.graph import components
+
+    chain = spark.range(1, 30).selectExpr("id AS a", "id - 1 AS b")
+    got, tasks = count_tasks(lambda: components(chain, tasks=1).collect())
+    assert {tuple(r) for r in got} == {(n, 0) for n in range(30)}
+    assert 0 < tasks < 200
+
+
+def test_graphs_of_several_tasks_have_the_same_components(spark, monkeypatch):
+    from hirescope.operators import graph
+
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 10)
+    edges = [(i, i + 3) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (-5, 200)]
+    got = graph.components(spark.createDataFrame(edges, "a long, b long")).collect()
+    expected = {n: n % 3 for n in range(63)} | dict.fromkeys(range(100, 140), 100) | {-5: -5, 200: -5}
+    assert {r.node: r.component for r in got} == expected and len(got) == len(expected)
